@@ -20,6 +20,8 @@ MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None"]
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 # Zero-width split point: a letter right after a non-letter.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
+# Values where initcap and Python's title agree: ASCII letters and single spaces only.
+_PLAIN = r"^[A-Za-z]+( [A-Za-z]+)*$"
 
 
 def strip_unicode(c: Column) -> Column:
@@ -37,8 +39,14 @@ def python_title(c: Column) -> Column:
 
 
 def title_case_text(c: Column) -> Column:
-    """Strip surrounding Unicode blanks, then title-case; NULL stays NULL."""
-    return python_title(strip_unicode(c))
+    """Strip surrounding Unicode blanks, then title-case; NULL stays NULL.
+
+    Values made only of ASCII letters and spaces -- nearly all categorical values -- take
+    ``initcap``, which agrees with ``str.title`` there and stays in generated code; the
+    rest take the exact word-split path.
+    """
+    s = strip_unicode(c)
+    return F.when(s.rlike(_PLAIN), F.initcap(s)).otherwise(python_title(s))
 
 
 def missing_token_to_null(c: Column) -> Column:

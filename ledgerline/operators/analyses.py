@@ -13,7 +13,9 @@ from ledgerline.functions.numeric import pct_of, round_to
 from ledgerline.operators.metrics import distinct_orders, per, sql_sum
 from ledgerline.operators.trends import growth_pct
 
-YEAR_ORDER = Window.orderBy("Year")
+def year_order():
+    """Window over a one-row-per-year aggregate, in year order."""
+    return Window.orderBy("Year")
 # Monthly report month names (English, full).
 MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August",
                "September", "October", "November", "December"]
@@ -114,7 +116,7 @@ def _yearly_revenue(wh: DataFrame) -> DataFrame:
 
 def revenue_growth_lag(wh: DataFrame) -> DataFrame:
     y = _yearly_revenue(wh)
-    prev = F.lag("rev").over(YEAR_ORDER)
+    prev = F.lag("rev").over(year_order())
     return y.select(
         "Year", round_to(F.col("rev"), 22).alias("Total_Revenue"),
         round_to(prev, 22).alias("Prev_Year_Revenue"),
@@ -123,7 +125,7 @@ def revenue_growth_lag(wh: DataFrame) -> DataFrame:
 
 def cumulative_revenue(wh: DataFrame) -> DataFrame:
     y = _yearly_revenue(wh)
-    running = F.sum("rev").over(YEAR_ORDER.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = F.sum("rev").over(year_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return y.select("Year", F.col("rev").cast("decimal(22,2)").alias("Annual_Revenue"),
                     running.cast("decimal(22,2)").alias("Cumulative_Revenue")).orderBy("Year")
 
@@ -162,7 +164,7 @@ def best_worst_year(wh: DataFrame) -> DataFrame:
 
 def year_classification(wh: DataFrame, threshold: int = 5) -> DataFrame:
     y = _yearly_revenue(wh)
-    prev = F.lag("rev").over(YEAR_ORDER)
+    prev = F.lag("rev").over(year_order())
     g = y.select("Year", "rev", prev.alias("prev"))
     growth = growth_pct(F.col("rev"), F.col("prev"))
     cls = (F.when(F.col("Growth_Pct").isNull(), "Baseline").when(F.col("Growth_Pct") >= threshold, "Growth")
@@ -176,7 +178,7 @@ def year_classification(wh: DataFrame, threshold: int = 5) -> DataFrame:
 
 def cumulative_margin(wh: DataFrame) -> DataFrame:
     y = _yearly_revenue(wh)
-    upto = YEAR_ORDER.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = year_order().rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return y.select(
         "Year", round_to(F.col("rev"), 22).alias("Annual_Revenue"), round_to(F.col("prof"), 22).alias("Annual_Profit"),
         pct_of(F.col("prof"), F.col("rev")).alias("Annual_Margin_Pct"),

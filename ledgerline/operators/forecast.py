@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.trends import YEAR_ORDER
+from ledgerline.operators.trends import year_order
 
 HORIZON_YEARS = 3
 # Lines further than this many scaled MADs from their group median are anomalous.
@@ -63,8 +63,8 @@ def line_anomalies(master: DataFrame, limit: float = LINE_MAD_LIMIT) -> DataFram
 def year_anomalies(master: DataFrame, limit: float = YEAR_Z_LIMIT) -> DataFrame:
     """Every year with its revenue growth and whether it is an outlier among all years' growth."""
     y = master.groupBy("Year").agg(F.sum("Sales").cast("double").alias("Revenue"))
-    g = y.withColumn("Growth", F.try_divide(F.col("Revenue") - F.lag("Revenue").over(YEAR_ORDER),
-                                            F.lag("Revenue").over(YEAR_ORDER)))
+    g = y.withColumn("Growth", F.try_divide(F.col("Revenue") - F.lag("Revenue").over(year_order()),
+                                            F.lag("Revenue").over(year_order())))
     all_years = Window.partitionBy()
     z = F.try_divide(F.col("Growth") - F.avg("Growth").over(all_years), F.stddev_samp("Growth").over(all_years))
     return g.select("Year", "Revenue", F.round(F.col("Growth") * 100, 2).alias("Growth_Pct"),

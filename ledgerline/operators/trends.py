@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.numeric import pct_of
 from ledgerline.operators.metrics import distinct_orders, margin_pct, per, profit, revenue
 
-YEAR_ORDER = Window.orderBy("Year")
+def year_order():
+    """Window over a one-row-per-year aggregate, in year order."""
+    return Window.orderBy("Year")
 
 
 def yearly_kpis(master: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
@@ -44,13 +46,13 @@ def growth_pct(current: Column, previous: Column, absolute_base: bool = False) -
 def with_revenue_growth(yearly: DataFrame, revenue_col: str = "Total_Revenue",
                         out: str = "YoY_Revenue_Growth_Pct") -> DataFrame:
     """Growth against the nearest earlier year present (a gap is skipped, not filled)."""
-    return yearly.withColumn(out, growth_pct(F.col(revenue_col), F.lag(revenue_col).over(YEAR_ORDER)))
+    return yearly.withColumn(out, growth_pct(F.col(revenue_col), F.lag(revenue_col).over(year_order())))
 
 
 def with_profit_growth(yearly: DataFrame, profit_col: str = "Total_Profit",
                        out: str = "YoY_Profit_Growth_Pct") -> DataFrame:
     """Profit growth against |previous profit|, so a shrinking loss counts as growth."""
-    return yearly.withColumn(out, growth_pct(F.col(profit_col), F.lag(profit_col).over(YEAR_ORDER), True))
+    return yearly.withColumn(out, growth_pct(F.col(profit_col), F.lag(profit_col).over(year_order()), True))
 
 
 def yearly_totals(master: DataFrame) -> DataFrame:
