@@ -33,6 +33,6 @@ def parse_date_text(c: Column, patterns: list[str] | None = None) -> Column:
     text = strip_unicode(c)
     if patterns is not None:
         return F.coalesce(*[F.try_to_date(text, p) for p in patterns])
-    return F.coalesce(*[
-        F.when(text.rlike(shape), F.try_to_date(text, p)) for shape, p in zip(_SHAPES, DATE_PATTERNS)
-    ])
+    # Each form has its own separator, so a cheap test picks the one pattern to try.
+    iso, us, named = [F.when(text.rlike(shape), F.try_to_date(text, p)) for shape, p in zip(_SHAPES, DATE_PATTERNS)]
+    return F.when(text.contains("-"), iso).when(text.contains("/"), us).when(text.contains(","), named)

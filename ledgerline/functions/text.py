@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 # Text cells that mean "missing" in a delivered workbook.
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None"]
 
-# Leading/trailing Unicode white space (tabs, no-break spaces, separators).
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Characters Python's str.strip() removes: the Unicode white space characters.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # Zero-width split point: a letter right after a non-letter.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
 # Values where initcap and Python's title agree: ASCII letters and single spaces only.
@@ -25,8 +29,8 @@ _PLAIN = r"^[A-Za-z]+( [A-Za-z]+)*$"
 
 
 def strip_unicode(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def python_title(c: Column) -> Column:

@@ -17,6 +17,16 @@ def year_order():
     return Window.orderBy("Year")
 
 
+def kpis_from_totals(totals: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Add margin and revenue per order to (Year, Total_Revenue, Total_Profit, Total_Orders)."""
+    return totals.select(
+        "Year", "Total_Revenue", "Total_Profit", "Total_Orders",
+        margin_pct(F.col("Total_Profit"), F.col("Total_Revenue")).alias("Profit_Margin_Pct"),
+        per(F.col("Total_Revenue"), F.col("Total_Orders")).alias("Avg_Order_Value"),
+        *(extra or []),
+    )
+
+
 def yearly_kpis(master: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Per year: revenue, profit, distinct orders, margin and revenue per order.
 
@@ -29,12 +39,7 @@ def yearly_kpis(master: DataFrame, extra: dict[str, Column] | None = None) -> Da
         distinct_orders().alias("Total_Orders"),
         *[c.alias(n) for n, c in extra.items()],
     )
-    return agg.select(
-        "Year", "Total_Revenue", "Total_Profit", "Total_Orders",
-        margin_pct(F.col("Total_Profit"), F.col("Total_Revenue")).alias("Profit_Margin_Pct"),
-        per(F.col("Total_Revenue"), F.col("Total_Orders")).alias("Avg_Order_Value"),
-        *list(extra),
-    )
+    return kpis_from_totals(agg, list(extra))
 
 
 def growth_pct(current: Column, previous: Column, absolute_base: bool = False) -> Column:
@@ -68,10 +73,15 @@ def yoy_profit_growth(master: DataFrame) -> DataFrame:
     return with_profit_growth(yearly_totals(master)).select("Year", "Total_Profit", "YoY_Profit_Growth_Pct")
 
 
+def best_from_sums(sums: DataFrame, key: str, out: str) -> DataFrame:
+    """From (Year, key, rev): the key with the largest revenue per year, ties to the smallest."""
+    return sums.groupBy("Year").agg(F.min_by(key, F.struct(-F.col("rev"), F.col(key))).alias(out))
+
+
 def best_per_year(master: DataFrame, key: str, out: str) -> DataFrame:
     """The ``key`` value with the largest revenue per year, ties to the smallest value."""
     sums = master.where(F.col(key).isNotNull()).groupBy("Year", key).agg(revenue().alias("rev"))
-    return sums.groupBy("Year").agg(F.min_by(key, F.struct(-F.col("rev"), F.col(key))).alias(out))
+    return best_from_sums(sums, key, out)
 
 
 def best_category_per_year(master: DataFrame) -> DataFrame:
@@ -82,14 +92,19 @@ def best_region_per_year(master: DataFrame) -> DataFrame:
     return best_per_year(master, "Region", "Best_Region")
 
 
-def yoy_trend(master: DataFrame) -> DataFrame:
-    """The yearly trend table: KPIs, both growth rates, best category and region."""
-    k = with_profit_growth(with_revenue_growth(yearly_kpis(master)))
-    best = best_category_per_year(master).join(best_region_per_year(master), "Year", "full")
+def trend_table(kpis: DataFrame, best_category: DataFrame, best_region: DataFrame) -> DataFrame:
+    """Assemble the trend table from yearly KPIs and the per-year winners."""
+    k = with_profit_growth(with_revenue_growth(kpis))
+    best = best_category.join(best_region, "Year", "full")
     # One row per year on both sides: broadcasting them is bounded by the calendar.
     return k.join(F.broadcast(best), "Year", "left").orderBy("Year")
 
 
+def yoy_trend(master: DataFrame) -> DataFrame:
+    """The yearly trend table: KPIs, both growth rates, best category and region."""
+    return trend_table(yearly_kpis(master), best_category_per_year(master), best_region_per_year(master))
+
+
 def calendar_year_change(master: DataFrame) -> DataFrame:
     """Revenue change against calendar year - 1; NULL when that year is absent."""
     y = master.groupBy("Year").agg(revenue().alias("Revenue"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schema import MASTER_COLUMNS, MASTER_SCHEMA, WAREHOUSE_SCHEMA
+from ledgerline.sources.tables import spread
 
 FIELD_COUNT = len(MASTER_COLUMNS)
 _QUOTED = r'"(?:[^"]|"")*"'
@@ -55,7 +56,7 @@ def header_lines(exports: DataFrame) -> DataFrame:
 
 
 def data_lines(exports: DataFrame) -> DataFrame:
-    return exports.where(F.col("line_no") > 1)
+    return spread(exports.where(F.col("line_no") > 1))
 
 
 def read_master_csv(exports: DataFrame) -> DataFrame:

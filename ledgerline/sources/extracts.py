@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import missing_token_to_null
 from ledgerline.schema import EXTRACT_COLUMNS, INGEST_DECIMALS, TEXT_COLUMNS
 from ledgerline.sources.deliveries import accepted_workbooks, bind_headers, select_workbooks
+from ledgerline.sources.tables import spread
 
 
 def _bound(lines: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Lines of the given workbooks with ``folder``, ``Year`` and ``names`` attached."""
     keep = ["delivery_id"] + EXTRACT_COLUMNS
-    return lines.select(*keep).join(workbooks.select("delivery_id", "folder", "Year", "names"), "delivery_id")
+    return spread(lines.select(*keep)).join(workbooks.select("delivery_id", "folder", "Year", "names"), "delivery_id")
 
 
 def union_extracts(deliveries: DataFrame, extract_rows: DataFrame) -> DataFrame:
