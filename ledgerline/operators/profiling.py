@@ -139,7 +139,10 @@ def pearson(a: str, b: str) -> Column:
     """Pearson correlation over rows where both are non-NULL; NULL if undefined."""
     x, y = F.col(a).cast("double"), F.col(b).cast("double")
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # A constant column is detected exactly: rounding residue must not pass for variance.
+    both = x.isNotNull() & y.isNotNull()
+    varies = (F.min(F.when(both, x)) < F.max(F.when(both, x))) & (F.min(F.when(both, y)) < F.max(F.when(both, y)))
+    return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_matrix(master: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
