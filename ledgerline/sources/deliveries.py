@@ -132,3 +132,53 @@ def quarantine_workbooks(deliveries: DataFrame, extract_rows: DataFrame) -> Data
         "delivery_id", "folder", "file_name", "reason", "missing",
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
     )
+
+
+# DuckDB SQL over the ``deliveries`` and ``extract_rows`` tables stating what
+# ``select_workbooks`` and ``quarantine_workbooks`` return (used as a test oracle).
+SELECTED_WORKBOOKS_SQL = r"""
+WITH yearly AS (
+  SELECT *, CAST(substr(file_name, 7, 4) AS INTEGER) AS Year,
+         row_number() OVER (PARTITION BY folder, file_name ORDER BY landed_at DESC, delivery_id DESC) AS rn
+  FROM deliveries WHERE regexp_full_match(file_name, 'sales_[0-9]{4}\.xlsx'))
+SELECT delivery_id, folder, file_name, Year, landed_at FROM yearly WHERE rn = 1
+"""
+
+QUARANTINED_DELIVERIES_SQL = r"""
+WITH yearly AS (
+  SELECT delivery_id,
+         row_number() OVER (PARTITION BY folder, file_name ORDER BY landed_at DESC, delivery_id DESC) AS rn
+  FROM deliveries WHERE regexp_full_match(file_name, 'sales_[0-9]{4}\.xlsx')),
+cells AS (
+  SELECT d.delivery_id, unnest(d.header) AS raw FROM deliveries d),
+named AS (
+  SELECT delivery_id,
+         replace(list_aggregate(list_transform(range(1, length(trim(raw, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))) + 1),
+           lambda i: CASE WHEN i = 1 OR NOT regexp_matches(substr(trim(raw, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), i - 1, 1), '\p{L}')
+                     THEN upper(substr(trim(raw, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), i, 1))
+                     ELSE lower(substr(trim(raw, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)), i, 1)) END),
+           'string_agg', ''), ' ', '_') AS name
+  FROM cells),
+fixed AS (SELECT delivery_id, CASE WHEN name = 'Order_Id' THEN 'Order_ID' ELSE name END AS name FROM named),
+required AS (
+  SELECT * FROM (VALUES (1, 'Order_ID'), (2, 'Order_Date'), (3, 'Region'), (4, 'Quantity'), (5, 'Unit_Price'),
+                        (6, 'Discount'), (7, 'Sales'), (8, 'Profit'), (9, 'Shipping_Cost')) AS t(pos, col)),
+missing AS (
+  SELECT d.delivery_id, list(r.col ORDER BY r.pos) FILTER (WHERE f.name IS NULL) AS missing
+  FROM deliveries d CROSS JOIN required r
+  LEFT JOIN (SELECT DISTINCT delivery_id, name FROM fixed) f ON f.delivery_id = d.delivery_id AND f.name = r.col
+  GROUP BY d.delivery_id),
+lines AS (SELECT delivery_id, count(*) AS n FROM extract_rows GROUP BY delivery_id),
+reasons AS (
+  SELECT d.delivery_id, d.folder, d.file_name,
+         CASE WHEN NOT regexp_full_match(d.file_name, 'sales_[0-9]{4}\.xlsx') THEN 'name'
+              WHEN y.rn > 1 THEN 'superseded'
+              WHEN coalesce(len(m.missing), 0) > 0 THEN 'header' END AS reason,
+         m.missing
+  FROM deliveries d LEFT JOIN yearly y USING (delivery_id) LEFT JOIN missing m USING (delivery_id))
+SELECT delivery_id, folder, file_name, reason,
+       CASE WHEN reason = 'header' THEN missing ELSE []::VARCHAR[] END AS missing,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS lines
+FROM reasons LEFT JOIN lines l USING (delivery_id)
+WHERE reason IS NOT NULL
+"""
