@@ -96,9 +96,14 @@ def workbook_statistics(df: DataFrame, key: list[str] = WORKBOOK_KEY) -> DataFra
 
 
 def apply_imputation(df: DataFrame, stats: DataFrame, shipping: bool = True, region: bool = True,
-                     key: list[str] = WORKBOOK_KEY) -> DataFrame:
-    """Fill NULL Shipping_Cost / Region from the workbook statistics."""
-    joined = df.join(stats.select(*key, "ship_median", "region_mode"), key, "left")
+                     key: list[str] = WORKBOOK_KEY, broadcast_stats: bool = False) -> DataFrame:
+    """Fill NULL Shipping_Cost / Region from the workbook statistics.
+
+    ``broadcast_stats`` is for callers that have checked the number of workbooks (one
+    statistics row each); otherwise Spark's size-checked join selection decides.
+    """
+    s = stats.select(*key, "ship_median", "region_mode")
+    joined = df.join(F.broadcast(s) if broadcast_stats else s, key, "left")
     exprs: dict[str, Column] = {}
     if shipping:
         exprs["Shipping_Cost"] = F.coalesce(F.col("Shipping_Cost").cast(IMPUTED_SHIPPING_TYPE), F.col("ship_median"))
@@ -117,12 +122,15 @@ def impute_region_mode(df: DataFrame, key: list[str] = WORKBOOK_KEY) -> DataFram
     return apply_imputation(df, workbook_statistics(df, key), shipping=False, region=True, key=key)
 
 
-def count_duplicates(df: DataFrame) -> DataFrame:
+def count_duplicates(df: DataFrame, spread_lines: bool = False) -> DataFrame:
     """Distinct lines of each workbook with ``copies``, how often each occurred.
 
     Grouping on every column (NULL equal to NULL) spreads work by the whole line's hash,
-    so a hot workbook or customer still splits across tasks.
+    so a hot workbook or customer still splits across tasks.  ``spread_lines`` forces that
+    hash partitioning when an earlier join left the lines clustered by workbook only.
     """
+    if spread_lines:
+        df = df.repartition(*df.columns)
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 

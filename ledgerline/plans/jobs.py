@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ledgerline.operators import analyses, approx, cleaning, defects, forecast, profiling, reports, trends
 from ledgerline.plans import master as M
 from ledgerline.plans.job import run_job
+from ledgerline.plans.store import materialized
+from ledgerline.schema import MASTER_SCHEMA
 from ledgerline.session import shared_path
 from ledgerline.sinks import warehouse as W
 from ledgerline.sinks.csv_export import master_csv_lines
@@ -34,7 +36,9 @@ def _run(spark: SparkSession, tables_dir: str) -> M.CleaningRun:
 
 
 def master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).master
+    """The cleaned master, materialised once per input snapshot (see ``plans.store``)."""
+    inputs = [f"{tables_dir.rstrip('/')}/{t}.parquet" for t in ("deliveries", "extract_rows")]
+    return materialized(spark, "master", inputs, lambda: _run(spark, tables_dir).master, MASTER_SCHEMA)
 
 
 def warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +122,7 @@ def derive_revenue_band(spark, tables_dir):
 
 
 def clean_sales(spark, tables_dir):
-    return master(spark, tables_dir)
+    return _run(spark, tables_dir).master
 
 
 def quality_log(spark, tables_dir):

@@ -60,15 +60,27 @@ class CleaningRun:
         return out.select(*WORKBOOK_KEY, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counters])
 
 
+# Workbook statistics (one row per workbook, about 100 bytes) are broadcast up to this many workbooks.
+MAX_BROADCAST_WORKBOOKS = 500_000
+
+
 def clean_lines(workbooks: DataFrame, lines: DataFrame) -> CleaningRun:
-    """Clean the lines of the given accepted workbooks."""
+    """Clean the lines of the given accepted workbooks.
+
+    The statistics join is a broadcast when the number of workbooks -- counted on the
+    small manifest, not the lines -- is within ``MAX_BROADCAST_WORKBOOKS``; the lines are
+    then shuffled once, by their whole value, for deduplication.  Beyond it the join is
+    sort-merge on the workbook key and the lines are re-spread by value before
+    deduplication, so a huge workbook never lands in one task.
+    """
+    small = workbooks.count() <= MAX_BROADCAST_WORKBOOKS
     ingested = ingest_lines(lines, workbooks)
     restored = C.restore_nulls(C.normalize_text(ingested))
     # Statistics and missing counters are taken before any value is filled in.
     stats = C.workbook_statistics(restored)
     prepared = C.impute_discount(C.parse_order_dates(restored))
-    imputed = C.apply_imputation(prepared, stats)
-    distinct = C.count_duplicates(imputed)
+    imputed = C.apply_imputation(prepared, stats, broadcast_stats=small)
+    distinct = C.count_duplicates(imputed, spread_lines=not small)
     valid = C.filter_valid_sales(distinct.drop("copies"))
     flagged = C.derive_revenue_band(C.derive_profit_margin(C.flag_sales_mismatch(valid)))
     return CleaningRun(workbooks, ingested, restored, stats, imputed, distinct, flagged)
