@@ -24,11 +24,12 @@ from ledgerline.sinks.publish import publish_reports
 from ledgerline.sources import csv_exports as CSV
 from ledgerline.sources import deliveries as D
 from ledgerline.sources import extracts as X
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, spread
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables_dir, "deliveries"), read_table(spark, tables_dir, "extract_rows")
+    """The manifest and the line table; the line scan is spread if it arrives in too few splits."""
+    return read_table(spark, tables_dir, "deliveries"), spread(read_table(spark, tables_dir, "extract_rows"))
 
 
 def _run(spark: SparkSession, tables_dir: str) -> M.CleaningRun:
@@ -421,11 +422,11 @@ def write_master_csv(spark, tables_dir):
 
 
 def read_master_csv(spark, tables_dir):
-    return CSV.read_master_csv(read_table(spark, tables_dir, "csv_exports"))
+    return CSV.read_master_csv(spread(read_table(spark, tables_dir, "csv_exports")))
 
 
 def bulk_load_csv(spark, tables_dir):
-    return CSV.bulk_load_csv(read_table(spark, tables_dir, "csv_exports"))
+    return CSV.bulk_load_csv(spread(read_table(spark, tables_dir, "csv_exports")))
 
 
 def publish_report_tables(spark, tables_dir):
