@@ -336,3 +336,53 @@ SELECT Order_ID, Year, Category, Sales FROM warehouse WHERE Year = 2020 AND Cate
 VERIFY_LOAD_SQL = _over_warehouse("""
 SELECT CAST(count(*) AS BIGINT) AS Total_Rows_Loaded, min(Year) AS First_Year, max(Year) AS Last_Year,
        min(Order_Date) AS Earliest_Order, max(Order_Date) AS Latest_Order FROM warehouse""")
+
+TOP_CUSTOMERS_SQL = _over_warehouse(f"""
+SELECT Customer_Name, Customer_Segment, Region, {_SQLSUM.format(c='Sales')} AS Total_Revenue,
+       {_SQLSUM.format(c='Profit')} AS Total_Profit, CAST(count(DISTINCT Order_ID) AS BIGINT) AS Total_Orders
+FROM warehouse GROUP BY Customer_Name, Customer_Segment, Region
+ORDER BY Total_Revenue DESC NULLS LAST, Customer_Name NULLS FIRST, Customer_Segment NULLS FIRST, Region NULLS FIRST
+LIMIT 10""")
+
+PRODUCT_RANK_IN_CATEGORY_SQL = _over_warehouse("""
+SELECT Category, Product_Name, Total_Revenue,
+       CAST(rank() OVER (PARTITION BY Category ORDER BY Total_Revenue DESC) AS INTEGER) AS Revenue_Rank_In_Category
+FROM (SELECT Category, Product_Name, CAST(sum(Sales) AS DECIMAL(22,2)) AS Total_Revenue
+      FROM warehouse GROUP BY Category, Product_Name)""")
+
+_YEARLY = """,
+by_year AS (SELECT Year, sum(Sales) AS rev, sum(Profit) AS prof FROM warehouse GROUP BY Year),
+lagged AS (SELECT *, lag(rev) OVER (ORDER BY Year) AS prev FROM by_year)"""
+
+BEST_WORST_YEAR_SQL = f"WITH {CLEANING_STAGES_SQL}{_WAREHOUSE}{_YEARLY}" + """
+SELECT arg_min(Year, (-rev, Year)) AS Best_Year, CAST(max(rev) AS DECIMAL(22,2)) AS Best_Revenue,
+       arg_min(Year, (rev, -Year)) AS Worst_Year, CAST(min(rev) AS DECIMAL(22,2)) AS Worst_Revenue
+FROM by_year HAVING count(*) > 0"""
+
+REVENUE_GROWTH_LAG_SQL = f"WITH {CLEANING_STAGES_SQL}{_WAREHOUSE}{_YEARLY}" + f"""
+SELECT Year, CAST(rev AS DECIMAL(22,2)) AS Total_Revenue, CAST(prev AS DECIMAL(22,2)) AS Prev_Year_Revenue,
+       CAST({round_ratio_sql(cents('rev - prev'), cents('prev'))} AS DECIMAL(10,2)) AS YoY_Revenue_Growth_Pct
+FROM lagged"""
+
+YEAR_CLASSIFICATION_SQL = f"WITH {CLEANING_STAGES_SQL}{_WAREHOUSE}{_YEARLY}" + f""",
+classified AS (
+  SELECT Year, CAST(rev AS DECIMAL(22,2)) AS Total_Revenue, CAST(rev - prev AS DECIMAL(22,2)) AS Revenue_Change_vs_Prior,
+         CAST({round_ratio_sql(cents('rev - prev'), cents('prev'))} AS DECIMAL(10,2)) AS Growth_Pct
+  FROM lagged)
+SELECT *, CASE WHEN Growth_Pct IS NULL THEN 'Baseline' WHEN Growth_Pct >= 5 THEN 'Growth'
+               WHEN Growth_Pct <= -5 THEN 'Decline' ELSE 'Stable' END AS Year_Classification
+FROM classified"""
+
+CUMULATIVE_MARGIN_SQL = f"WITH {CLEANING_STAGES_SQL}{_WAREHOUSE}{_YEARLY}" + f"""
+SELECT Year, CAST(rev AS DECIMAL(22,2)) AS Annual_Revenue, CAST(prof AS DECIMAL(22,2)) AS Annual_Profit,
+       CAST({round_ratio_sql(cents('prof'), cents('rev'))} AS DECIMAL(10,2)) AS Annual_Margin_Pct,
+       CAST({round_ratio_sql(cents('sum(prof) OVER (ORDER BY Year)'), cents('sum(rev) OVER (ORDER BY Year)'))}
+            AS DECIMAL(10,2)) AS Cumulative_Margin_Pct
+FROM by_year"""
+
+REGION_REVENUE_SHARE_SQL = _over_warehouse(f"""
+SELECT Region, Total_Revenue, Total_Profit,
+       CAST({round_ratio_sql(cents('Total_Revenue'), cents('sum(Total_Revenue) OVER ()'))} AS DECIMAL(10,2))
+         AS Revenue_Share_Pct
+FROM (SELECT Region, {_SQLSUM.format(c='Sales')} AS Total_Revenue, {_SQLSUM.format(c='Profit')} AS Total_Profit
+      FROM warehouse GROUP BY Region)""")
