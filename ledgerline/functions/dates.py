@@ -20,7 +20,7 @@ from ledgerline.functions.text import strip_unicode
 # Date patterns accepted for order dates, in the order they are tried.
 DATE_PATTERNS = ["yyyy-M-d[ H:m[:s]]", "M/d/yyyy", "MMMM d, yyyy"]
 
-# Shape guards: the parser accepts years longer than four digits, the contract does not.
+# Shape guards: the parser accepts years longer than four digits; the accepted forms do not.
 _SHAPES = [
     r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?)?$",
     r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",

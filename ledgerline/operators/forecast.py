@@ -2,7 +2,7 @@
 
 The forecast fits an ordinary least-squares trend to yearly revenue with Spark's
 regression aggregates (``regr_slope`` / ``regr_intercept``) over the one-row-per-year
-table and projects it forward; no model is fitted on the driver.
+table and projects it forward; no model is fitted on Spark's driver.
 
 Anomalies are flagged two ways: lines whose sales lie far outside the robust range of
 their category in their year (median +- k * MAD, from bounded-memory quantile sketches), and years

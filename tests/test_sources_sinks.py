@@ -102,6 +102,7 @@ def test_csv_writer_single_file(spark, tmp_path):
 
 
 def test_malformed_csv_lines_skipped(spark):
+    # Made-up export lines, one deliberately cut short and one empty.
     header = ",".join(FULL + ["Year", "Profit_Margin_%", "Revenue_Band"])
     good = "O1,2020-01-02,Ann,Consumer,East,US,Technology,Phones,P,2,10.00,0.00,20.00,1.00,3.125,Same Day,2020,5.00,Low"
     quoted = 'O2,2020-01-02,"Doe, ""J""",Consumer,East,US,Technology,Phones,P,2,10.00,0.00,20.00,1.00,3.00,Same Day,2020,5.00,Low'
