@@ -62,6 +62,8 @@ class CleaningRun:
 
 # Workbook statistics (one row per workbook, about 100 bytes) are broadcast up to this many workbooks.
 MAX_BROADCAST_WORKBOOKS = 500_000
+# The workbook list carries each header's names (about 500 bytes a row): a tighter bound.
+MAX_BROADCAST_HEADERS = 100_000
 
 
 def clean_lines(workbooks: DataFrame, lines: DataFrame) -> CleaningRun:
@@ -73,8 +75,9 @@ def clean_lines(workbooks: DataFrame, lines: DataFrame) -> CleaningRun:
     sort-merge on the workbook key and the lines are re-spread by value before
     deduplication, so a huge workbook never lands in one task.
     """
-    small = workbooks.count() <= MAX_BROADCAST_WORKBOOKS
-    ingested = ingest_lines(lines, workbooks)
+    n_books = workbooks.count()
+    small = n_books <= MAX_BROADCAST_WORKBOOKS
+    ingested = ingest_lines(lines, workbooks, broadcast_books=n_books <= MAX_BROADCAST_HEADERS)
     restored = C.restore_nulls(C.normalize_text(ingested))
     # Statistics and missing counters are taken before any value is filled in.
     stats = C.workbook_statistics(restored)

@@ -16,10 +16,15 @@ from ledgerline.schema import EXTRACT_COLUMNS, INGEST_DECIMALS, TEXT_COLUMNS
 from ledgerline.sources.deliveries import accepted_workbooks, bind_headers, select_workbooks
 
 
-def _bound(lines: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """Lines of the given workbooks with ``folder``, ``Year`` and ``names`` attached."""
+def _bound(lines: DataFrame, workbooks: DataFrame, broadcast_books: bool = False) -> DataFrame:
+    """Lines of the given workbooks with ``folder``, ``Year`` and ``names`` attached.
+
+    ``broadcast_books`` is for callers that counted the workbooks; otherwise Spark's
+    size-checked join selection decides (sort-merge with skew splitting beyond it).
+    """
     keep = ["delivery_id"] + EXTRACT_COLUMNS
-    return lines.select(*keep).join(workbooks.select("delivery_id", "folder", "Year", "names"), "delivery_id")
+    books = workbooks.select("delivery_id", "folder", "Year", "names")
+    return lines.select(*keep).join(F.broadcast(books) if broadcast_books else books, "delivery_id")
 
 
 def union_extracts(deliveries: DataFrame, extract_rows: DataFrame) -> DataFrame:
@@ -44,9 +49,9 @@ def typed_cell(c: str):
     return col.cast("int")
 
 
-def ingest_lines(lines: DataFrame, workbooks: DataFrame) -> DataFrame:
+def ingest_lines(lines: DataFrame, workbooks: DataFrame, broadcast_books: bool = False) -> DataFrame:
     """Typed lines of the given accepted workbooks (``delivery_id, folder, Year, names``)."""
-    b = _bound(lines, workbooks)
+    b = _bound(lines, workbooks, broadcast_books)
     cols = [F.when(F.array_contains("names", c), typed_cell(c)).alias(c) for c in EXTRACT_COLUMNS]
     return b.select("folder", "Year", *cols)
 
