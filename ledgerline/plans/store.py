@@ -5,12 +5,13 @@ branch of one report) would repeat the whole cleaning.  The master is instead wr
 as Parquet partitioned by Year under the shared folder, in a directory named by a digest
 of the input tables' paths, sizes and modification times, and later reports scan that
 table (column-pruned, Year-partition-pruned).  New or changed input files give a new
-digest, so a stale master is never read.
+digest, and so does a change of the library's code, so a stale master is never read.
 """
 
 from __future__ import annotations
 
 import hashlib
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +19,16 @@ from pyspark.sql.types import StructType
 from ledgerline.session import shared_path
 
 
+def code_digest() -> str:
+    """Digest of the library's own source, so a master built by other code is never reused."""
+    root = pathlib.Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.relative_to(root).as_posix().encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def snapshot_digest(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the given paths' total size, file count and latest modification time."""
     jvm = spark.sparkContext._jvm
@@ -37,7 +48,7 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build, schem
 
     It is built and written first if absent; an empty table reads back empty, not unreadable.
     """
-    target = shared_path(spark, "materialized", name, snapshot_digest(spark, inputs))
+    target = shared_path(spark, "materialized", name, f"{code_digest()}-{snapshot_digest(spark, inputs)}")
     jvm = spark.sparkContext._jvm
     done = jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
     if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
