@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import functools
 import os
-
-import numpy as np
+import sys
+from array import array
 
 #: Words that a worker remembers, the first ones it meets, in some 200 MB; others are encoded each time.
 REMEMBERED_WORDS = 1_000_000
@@ -39,7 +39,10 @@ class ByteLevelEncoder(dict):
         self.tokenizer = Tokenizer.from_str(json_text)
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.plain(" " + word)
