@@ -18,5 +18,11 @@ def round_to(c: Column, precision: int, scale: int = 2) -> Column:
 
 
 def pct_of(num: Column, den: Column, precision: int = 10) -> Column:
-    """``100 * num / den`` rounded half away from zero to 2 places; NULL when ``den`` is 0."""
-    return round_to(F.try_divide(num * F.lit(100), den), precision)
+    """``100 * num / den`` rounded once, half away from zero, to 2 places; NULL when ``den`` is 0.
+
+    Both are decimals.  The quotient is taken in whole hundredths, as a decimal division would be
+    rounded before.
+    """
+    size = F.abs(den) * 2
+    hundredths = F.call_function("div", F.abs(num) * 20000 + F.abs(den), F.when(size != 0, size))
+    return (F.signum(num * F.signum(den)).cast("int") * hundredths * F.lit(0.01).cast("decimal(3,2)")).try_cast(T.DecimalType(precision, 2))

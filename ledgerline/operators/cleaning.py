@@ -22,8 +22,6 @@ from ledgerline.schema import CATEGORICAL_COLUMNS, IMPUTED_SHIPPING_TYPE, MASTER
 # Revenue band edges: right-closed, so exactly 500 is Low and exactly 2000 is Medium.
 LOW_BAND_MAX = 500
 MEDIUM_BAND_MAX = 2000
-# Largest number of distinct categorical values title-cased through a broadcast mapping.
-MAX_MAPPED_VALUES = 100_000
 # A line's sales disagree with its formula when off by more than this share.
 MISMATCH_TOLERANCE = "0.01"
 
@@ -38,30 +36,6 @@ def normalize_text(df: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS) -> D
     return _replace(df, {c: title_case_text(F.col(c)) for c in columns})
 
 
-def normalize_text_mapped(df: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS,
-                          max_distinct: int = MAX_MAPPED_VALUES) -> DataFrame:
-    """The same result as :func:`normalize_text`, computed once per distinct value.
-
-    The text rules run on the distinct values only and the lines pick up the result
-    through broadcast hash joins -- worth it when lines are many and text rules dominate.
-    The distinct values are gathered with a size check: above ``max_distinct`` the
-    per-row expression is used instead, so the broadcast side is always bounded.
-    """
-    raw = df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("raw")).where(
-        F.col("raw").isNotNull()).distinct()
-    values = raw.limit(max_distinct + 1).collect()
-    if len(values) > max_distinct:
-        return normalize_text(df, columns)
-    spark = df.sparkSession
-    mapping = spark.createDataFrame([(r.raw,) for r in values], "raw string")
-    mapping = mapping.select("raw", title_case_text(F.col("raw")).alias("clean"))
-    out = df
-    for i, c in enumerate(columns):
-        m = F.broadcast(mapping.select(F.col("raw").alias(f"__r{i}"), F.col("clean").alias(f"__c{i}")))
-        out = out.join(m, out[c] == F.col(f"__r{i}"), "left")
-    return out.select(*[F.col(f"__c{columns.index(c)}").alias(c) if c in columns else out[c] for c in df.columns])
-
-
 def restore_nulls(df: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """``Nan`` (what title-casing makes of ``nan``) back to NULL."""
     return _replace(df, {c: F.nullif(F.col(c), F.lit("Nan")) for c in columns})

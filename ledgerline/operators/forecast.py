@@ -23,6 +23,8 @@ LINE_MAD_LIMIT = 5.0
 YEAR_Z_LIMIT = 2.0
 # 1.4826 * MAD estimates a normal standard deviation.
 MAD_SCALE = 1.4826
+# The same for the mean absolute deviation.
+MEAN_DEVIATION_SCALE = 1.2533
 # Median sketches keep memory per group bounded on unbounded sales values.
 APPROX_ACCURACY = 10_000
 
@@ -48,14 +50,23 @@ def revenue_forecast(master: DataFrame, horizon: int = HORIZON_YEARS) -> DataFra
 
 
 def line_anomalies(master: DataFrame, limit: float = LINE_MAD_LIMIT) -> DataFrame:
-    """Lines whose Sales deviate from their (Year, Category) median by more than ``limit`` scaled MADs."""
+    """Lines whose Sales deviate from their (Year, Category) median by more than ``limit`` scaled MADs.
+
+    Lines without a category are a group like others.  Where more than half of a group's sales are
+    equal its MAD is 0, and the mean absolute deviation takes its place.
+    """
     key = ["Year", "Category"]
     s = F.col("Sales").cast("double")
+
+    def with_group(lines: DataFrame, stats: DataFrame) -> DataFrame:
+        stats = F.broadcast(stats.withColumnsRenamed({c: f"{c}_of" for c in key}))  # a row for each year and category
+        return lines.join(stats, F.col("Year").eqNullSafe(F.col("Year_of")) & F.col("Category").eqNullSafe(F.col("Category_of"))).drop("Year_of", "Category_of")
+
     med = master.groupBy(*key).agg(F.percentile_approx(s, 0.5, APPROX_ACCURACY).alias("med"))
-    dev = master.join(med, key).withColumn("absdev", F.abs(s - F.col("med")))
-    mad = dev.groupBy(*key).agg(F.percentile_approx("absdev", 0.5, APPROX_ACCURACY).alias("mad"))
-    scored = dev.join(mad, key).withColumn(
-        "Score", F.try_divide(F.col("absdev"), F.col("mad") * F.lit(MAD_SCALE)))
+    dev = with_group(master, med).withColumn("absdev", F.abs(s - F.col("med")))
+    mad = dev.groupBy(*key).agg(F.percentile_approx("absdev", 0.5, APPROX_ACCURACY).alias("mad"), F.avg("absdev").alias("mean_dev"))
+    scale = F.when(F.col("mad") > 0, F.col("mad") * MAD_SCALE).otherwise(F.col("mean_dev") * MEAN_DEVIATION_SCALE)
+    scored = with_group(dev, mad).withColumn("Score", F.try_divide(F.col("absdev"), scale))
     return scored.where(F.col("Score") > limit).select(
         "Year", "Category", "Order_ID", "Product_Name", "Sales", F.round("Score", 2).alias("Score"))
 

@@ -188,7 +188,7 @@ def calendar_year_change(spark, tables_dir):
 
 
 def yearly_avg_discount(spark, tables_dir):
-    return trends.yearly_kpis(master(spark, tables_dir), {"Avg_Discount": F.avg("Discount").cast("double")})
+    return trends.yearly_kpis(master(spark, tables_dir), {"Avg_Discount": F.avg(F.col("Discount").cast("double"))})
 
 
 def revenue_cagr(spark, tables_dir):

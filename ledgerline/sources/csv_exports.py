@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from ledgerline.schema import MASTER_COLUMNS, MASTER_SCHEMA, WAREHOUSE_SCHEMA
 
 FIELD_COUNT = len(MASTER_COLUMNS)
-_QUOTED = r'"(?:[^"]|"")*"'
+# Possessive, so that a long field needs no stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "sep": ","}
 _RAW_SCHEMA = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(FIELD_COUNT)])
 # Header spelling of the margin column in exports.

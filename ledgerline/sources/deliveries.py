@@ -14,7 +14,7 @@ from ledgerline.functions.text import python_title, strip_unicode
 from ledgerline.schema import EXTRACT_COLUMNS, OPTIONAL_HEADER_COLUMNS, REQUIRED_COLUMNS
 
 # A yearly extract is named exactly sales_YYYY.xlsx (ASCII digits, case-sensitive).
-YEARLY_NAME_PATTERN = r"^sales_[0-9]{4}\.xlsx$"
+YEARLY_NAME_PATTERN = r"^sales_[0-9]{4}\.xlsx\z"
 
 
 class NoWorkbookError(RuntimeError):

@@ -103,10 +103,3 @@ def test_line_anomalies_far_from_group_median(spark):
                      [{"Order_ID": "big", "Sales": "5000"}])
     got = [r.Order_ID for r in forecast.sales_anomaly_detection(m).collect()]
     assert got == ["big"]
-
-
-def test_mapped_text_normalisation_matches(spark, small):
-    lines = jobs.ingest_extracts(spark, small)
-    a = cleaning.normalize_text(lines)
-    b = cleaning.normalize_text_mapped(lines)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
