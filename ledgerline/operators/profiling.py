@@ -2,9 +2,8 @@
 
 Every function returns a small DataFrame computed on the executors; fact lines are never
 collected.  Scalars such as histogram bounds are Spark scalar subqueries.  Exact
-quantiles use Spark's ``percentile`` aggregate, which keeps a value->count map per
-group with map-side combining: memory follows the number of distinct values (cents),
-and ``approx.py`` offers sketch-based variants for unbounded domains.
+quantiles of money come from sorted counts (``quantiles.py``); clamped margins have few
+different values, so Spark's ``percentile`` aggregate holds them.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.numeric import pct_of
 from ledgerline.functions.picking import row_fingerprint
 from ledgerline.operators.metrics import margin_pct, profit, revenue
+from ledgerline.operators.quantiles import QUARTILES, exact_quantiles
 from ledgerline.schema import CORRELATION_COLUMNS, MASTER_COLUMNS, NUMERIC_PROFILE_COLUMNS, VALUE_COUNT_COLUMNS
 
 MARGIN_CLAMP = 100
@@ -22,7 +22,6 @@ HIGH_DISCOUNT = "0.30"
 HISTOGRAM_BINS = 50
 SAMPLE_SIZE = 3000
 SAMPLE_SEED = 42
-QUARTILES = [0.25, 0.5, 0.75]
 
 
 def master_order(columns: list[str] = MASTER_COLUMNS, descending: bool = False) -> list[Column]:
@@ -63,12 +62,13 @@ def _long_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def describe_numeric(df: DataFrame, columns: list[str] = NUMERIC_PROFILE_COLUMNS) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles, max per numeric column."""
-    stats = _long_numeric(df, columns).groupBy("Column").agg(
+    long = _long_numeric(df, columns)
+    stats = long.groupBy("Column").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.percentile("v", QUARTILES).alias("q"), F.max("v").alias("max"),
+        F.min("v").alias("min"), F.max("v").alias("max"),
     )
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "Column string")
-    out = names.join(stats, "Column", "left")
+    out = names.join(stats, "Column", "left").join(exact_quantiles(long, "Column", "v"), "Column", "left")
     return out.select(
         "Column", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min",
         F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max",
@@ -119,8 +119,10 @@ def margin_histogram(master: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
 def margin_box_stats(master: DataFrame, by: str = "Category") -> DataFrame:
     """Quartiles, 1.5-IQR whiskers and outlier counts of margins within +-100, per group."""
     m = F.col("Profit_Margin_Pct").cast("double")
-    vals = master.where(F.col(by).isNotNull() & m.between(-MARGIN_CLAMP, MARGIN_CLAMP)).select(by, m.alias("v"))
-    q = vals.groupBy(by).agg(F.percentile("v", QUARTILES).alias("q")).select(
+    # Margins within the bounds have 2 places, so a group has at most 20,001 of them however many lines there are.
+    vals = master.where(F.col(by).isNotNull() & m.between(-MARGIN_CLAMP, MARGIN_CLAMP)).groupBy(by, m.alias("v")).agg(
+        F.count(F.lit(1)).alias("n"))
+    q = vals.groupBy(by).agg(F.percentile("v", QUARTILES, F.col("n")).alias("q")).select(
         by, F.col("q")[0].alias("Q1"), F.col("q")[1].alias("Median"), F.col("q")[2].alias("Q3"))
     q = q.withColumn("flo", F.col("Q1") - 1.5 * (F.col("Q3") - F.col("Q1"))).withColumn(
         "fhi", F.col("Q3") + 1.5 * (F.col("Q3") - F.col("Q1")))
@@ -128,7 +130,7 @@ def margin_box_stats(master: DataFrame, by: str = "Category") -> DataFrame:
     w = vals.join(q, by).groupBy(by).agg(
         F.min(F.when(F.col("v") >= F.col("flo"), F.col("v"))).alias("Whisker_Lo"),
         F.max(F.when(F.col("v") <= F.col("fhi"), F.col("v"))).alias("Whisker_Hi"),
-        F.count_if((F.col("v") < F.col("flo")) | (F.col("v") > F.col("fhi"))).alias("Outliers"),
+        F.sum(F.when((F.col("v") < F.col("flo")) | (F.col("v") > F.col("fhi")), F.col("n")).otherwise(0)).alias("Outliers"),
     )
     return q.join(w, by).select(
         by, "Q1", "Median", "Q3", "Whisker_Lo", "Whisker_Hi", F.col("Outliers").cast("bigint")

@@ -9,18 +9,21 @@ analyses run over the rows a warehouse load would hold.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import analyses, approx, cleaning, defects, forecast, profiling, reports, trends
+from ledgerline.operators import analyses, approx, audits, cleaning, customers, defects, forecast, profiling, reports, trends
 from ledgerline.plans import master as M
 from ledgerline.plans.job import run_job
 from ledgerline.plans.store import materialized
 from ledgerline.schema import MASTER_SCHEMA
-from ledgerline.session import shared_path
+from ledgerline.session import fresh_shared_path, shared_path
 from ledgerline.sinks import warehouse as W
 from ledgerline.sinks.csv_export import master_csv_lines
-from ledgerline.sinks.publish import publish_reports
+from ledgerline.sinks.publish import publish_reports, publish_table
+from ledgerline.sinks.star_schema import publish_star_schema as write_star_schema
 from ledgerline.sources import csv_exports as CSV
 from ledgerline.sources import deliveries as D
 from ledgerline.sources import extracts as X
@@ -47,6 +50,11 @@ def warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.warehouse_rows(master(spark, tables_dir))
 
 
+def own_name(name: str, tables_dir: str) -> str:
+    """The name of an output table that belongs to one folder of input tables."""
+    return f"{name}_{zlib.crc32(tables_dir.encode()):08x}"
+
+
 # --- sources and manifest -------------------------------------------------------------
 
 def select_workbooks(spark, tables_dir):
@@ -70,6 +78,10 @@ def quarantine_workbooks(spark, tables_dir):
     return D.quarantine_workbooks(*_inputs(spark, tables_dir))
 
 
+def restatement_changes(spark, tables_dir):
+    return audits.restatement_changes(*_inputs(spark, tables_dir))
+
+
 # --- cleaning chain, step by step ----------------------------------------------------------
 
 def normalize_text(spark, tables_dir):
@@ -130,6 +142,10 @@ def quality_log(spark, tables_dir):
     return _run(spark, tables_dir).quality_log()
 
 
+def quality_log_anomalies(spark, tables_dir):
+    return audits.quality_log_anomalies(quality_log(spark, tables_dir))
+
+
 def dataset_overview(spark, tables_dir):
     m = master(spark, tables_dir)
     return m.agg(
@@ -237,6 +253,23 @@ def region_year_pivot(spark, tables_dir):
     return reports.region_year_pivot(master(spark, tables_dir))
 
 
+def category_year_pivot(spark, tables_dir):
+    return reports.category_year_pivot(master(spark, tables_dir))
+
+
+# --- customers -------------------------------------------------------------------------
+
+def customer_directory(spark, tables_dir):
+    """Write the customer table under the shared folder and return its rows."""
+    found = customers.customer_directory(master(spark, tables_dir))
+    publish_table(found, path := shared_path(spark, own_name("customers", tables_dir)))
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def customer_retention(spark, tables_dir):
+    return customers.customer_retention(master(spark, tables_dir))
+
+
 # --- profiling -------------------------------------------------------------------------
 
 def preview_rows(spark, tables_dir):
@@ -404,13 +437,27 @@ def filter_orders(spark, tables_dir):
 # --- warehouse table, CSV, publishing, whole job --------------------------------------------
 
 def load_warehouse(spark, tables_dir):
-    return W.load_warehouse_rows(master(spark, tables_dir))
+    """Load the warehouse table, write the lines it refuses beside it, and return its rows."""
+    m, name = master(spark, tables_dir), own_name("warehouse", tables_dir)
+    publish_table(W.rejected_lines(m), shared_path(spark, f"{name}_rejects"))
+    return W.load_table(W.load_warehouse_rows(m), name, fresh_shared_path(spark, name))
+
+
+def warehouse_rejects(spark, tables_dir):
+    return W.rejected_lines(master(spark, tables_dir))
 
 
 def refresh_years(spark, tables_dir):
-    run = _run(spark, tables_dir)
-    existing = read_table(spark, tables_dir, "consolidated_sales")
-    return W.refresh_years(existing, W.warehouse_rows(run.master), run.workbooks.select("Year"))
+    """Refresh a table holding ``consolidated_sales`` with the years delivered now, and return its rows."""
+    name = own_name("refreshed_warehouse", tables_dir)
+    W.load_table(read_table(spark, tables_dir, "consolidated_sales"), name, fresh_shared_path(spark, name))
+    supplied = D.accepted_workbooks(read_table(spark, tables_dir, "deliveries")).select("Year")
+    return W.refresh_table(warehouse(spark, tables_dir), supplied, name, fresh_shared_path(spark, name))
+
+
+def publish_star_schema(spark, tables_dir):
+    """Publish the warehouse's lines as fact and dimension tables under the shared folder."""
+    return write_star_schema(load_warehouse(spark, tables_dir), shared_path(spark, own_name("star_schema", tables_dir)))
 
 
 def verify_load(spark, tables_dir):
@@ -425,24 +472,25 @@ def read_master_csv(spark, tables_dir):
     return CSV.read_master_csv(spread(read_table(spark, tables_dir, "csv_exports")))
 
 
+def csv_read_report(spark, tables_dir):
+    return CSV.csv_read_report(spread(read_table(spark, tables_dir, "csv_exports")))
+
+
 def bulk_load_csv(spark, tables_dir):
     return CSV.bulk_load_csv(spread(read_table(spark, tables_dir, "csv_exports")))
 
 
 def publish_report_tables(spark, tables_dir):
     """Publish the trend table and the six-part report under the shared folder."""
-    run = _run(spark, tables_dir)
-    m = run.master
-    trend = trends.yoy_trend(m)
+    m = master(spark, tables_dir)
     parts = {
-        "YoY Trend": trend,
         "By Category": reports.report_by_category(m),
         "By Region": reports.report_by_region(m),
         "By Segment": reports.report_by_segment(m),
         "Top Products": reports.report_top_products(m),
-        "Data Quality Log": run.quality_log(),
+        "Data Quality Log": quality_log(spark, tables_dir),
     }
-    return publish_reports(spark, trend, parts, shared_path(spark, "published_reports"))
+    return publish_reports(spark, trends.yoy_trend(m), parts, shared_path(spark, "published_reports"))
 
 
 def consolidate_sales_extracts(spark, tables_dir):

@@ -11,7 +11,7 @@ whole line for deduplication, and a narrow tail.  Nothing is collected.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,15 @@ class CleaningRun:
     def master(self) -> DataFrame:
         return self.flagged.select(*MASTER_COLUMNS)
 
+    def written(self, path: str) -> CleaningRun:
+        """The same run with its deduplicated lines and statistics written below ``path``, so that later uses don't clean again."""
+        kept = {}
+        for name in ("distinct", "stats"):
+            frame = getattr(self, name)
+            frame.write.mode("overwrite").parquet(f"{path}/{name}")
+            kept[name] = frame.sparkSession.read.schema(frame.schema).parquet(f"{path}/{name}")
+        return replace(self, **kept, flagged=enriched(kept["distinct"]))
+
     def quality_log(self) -> DataFrame:
         """Per-workbook audit counters, every accepted workbook included."""
         valid = C.valid_sales(F.col("Sales"))
@@ -60,6 +69,12 @@ class CleaningRun:
         return out.select(*WORKBOOK_KEY, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counters])
 
 
+def enriched(distinct: DataFrame) -> DataFrame:
+    """The valid ones of deduplicated lines, with mismatch flag, margin and revenue band."""
+    valid = C.filter_valid_sales(distinct.drop("copies"))
+    return C.derive_revenue_band(C.derive_profit_margin(C.flag_sales_mismatch(valid)))
+
+
 # Workbook statistics (one row per workbook, about 100 bytes) are broadcast up to this many workbooks.
 MAX_BROADCAST_WORKBOOKS = 500_000
 # The workbook list carries each header's names (about 500 bytes a row): a tighter bound.
@@ -84,9 +99,7 @@ def clean_lines(workbooks: DataFrame, lines: DataFrame) -> CleaningRun:
     prepared = C.impute_discount(C.parse_order_dates(restored))
     imputed = C.apply_imputation(prepared, stats, broadcast_stats=small)
     distinct = C.count_duplicates(imputed, spread_lines=not small)
-    valid = C.filter_valid_sales(distinct.drop("copies"))
-    flagged = C.derive_revenue_band(C.derive_profit_margin(C.flag_sales_mismatch(valid)))
-    return CleaningRun(workbooks, ingested, restored, stats, imputed, distinct, flagged)
+    return CleaningRun(workbooks, ingested, restored, stats, imputed, distinct, enriched(distinct))
 
 
 def cleaning_run(deliveries: DataFrame, extract_rows: DataFrame) -> CleaningRun:

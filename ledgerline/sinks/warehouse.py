@@ -1,7 +1,8 @@
 """The typed warehouse table: constraint checks, surrogate ids, load, refresh, verification.
 
-Surrogate ids are assigned without a global window or a driver-side loop: see
-:func:`assign_surrogate_ids`.
+The table lies in Spark's catalog, partitioned by Year.  A load or refresh first writes its
+rows to a new folder and then points the table's years at them, so years that are not
+supplied are never rewritten and a run that fails while writing leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -9,33 +10,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.schema import MASTER_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_LENGTH_LIMITS, WAREHOUSE_SCHEMA
+from ledgerline.schema import WAREHOUSE_COLUMNS, WAREHOUSE_LENGTH_LIMITS, WAREHOUSE_SCHEMA
 
 # Rows per numbering task when assigning surrogate ids.
 BUCKET_ROWS = 1_000_000
+# Columns that the warehouse keeps in a narrower type than the master.
+NARROWED = ("Shipping_Cost", "Profit_Margin_Pct")
 
 
-def rejection_reason(df: DataFrame) -> Column:
-    """Why a master line cannot be loaded (NULL when it can)."""
-    reason = F.when(F.col("Order_ID").isNull(), F.lit("Order_ID is NULL"))
-    for c, n in WAREHOUSE_LENGTH_LIMITS.items():
-        reason = reason.when(F.char_length(F.col(c)) > n, F.lit(f"{c} longer than {n} characters"))
-    return reason
+def _loaded_value(name: str) -> Column:
+    """A master column in its warehouse type; NULL if it doesn't fit."""
+    dtype = WAREHOUSE_SCHEMA[name].dataType
+    return F.round(F.col(name), 2).try_cast(dtype) if name in NARROWED else F.col(name).cast(dtype)
+
+
+def broken_limits() -> Column:
+    """Why a master line cannot be loaded: an entry for each broken limit, in column order."""
+    found = []
+    for name in WAREHOUSE_COLUMNS:
+        if name == "Order_ID":
+            found.append(F.when(F.col(name).isNull(), F.lit(f"{name} missing")))
+        if name in WAREHOUSE_LENGTH_LIMITS:
+            found.append(F.when(F.char_length(F.col(name)) > WAREHOUSE_LENGTH_LIMITS[name], F.lit(f"{name} too long")))
+        if name in NARROWED:
+            found.append(F.when(F.col(name).isNotNull() & _loaded_value(name).isNull(), F.lit(f"{name} out of range")))
+    return F.array_compact(F.array(*found))
 
 
 def warehouse_rows(master: DataFrame) -> DataFrame:
     """Master lines that fit the warehouse table, in its column types (without ``id``)."""
-    ok = master.where(rejection_reason(master).isNull())
-    return ok.select(*[
-        F.round(F.col(f.name), 2).cast(f.dataType).alias(f.name) if f.name in ("Shipping_Cost", "Profit_Margin_Pct")
-        else F.col(f.name).cast(f.dataType).alias(f.name)
-        for f in WAREHOUSE_SCHEMA.fields if f.name != "id"
-    ])
+    fitting = master.where(F.size(broken_limits()) == 0)
+    return fitting.select(*[_loaded_value(c).alias(c) for c in WAREHOUSE_COLUMNS if c != "id"])
 
 
 def rejected_lines(master: DataFrame) -> DataFrame:
-    """Master lines the warehouse table refuses, with the reason."""
-    return master.withColumn("reason", rejection_reason(master)).where(F.col("reason").isNotNull())
+    """Master lines the warehouse table refuses, with every reason in ``Reasons``."""
+    return master.withColumn("Reasons", broken_limits()).where(F.size("Reasons") > 0)
 
 
 def assign_surrogate_ids(rows: DataFrame, start: Column | int = 1, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -71,22 +81,49 @@ def load_warehouse_rows(master: DataFrame) -> DataFrame:
 
 
 def write_warehouse(rows: DataFrame, path: str) -> None:
-    """Replace the warehouse table at ``path`` (Parquet partitioned by Year)."""
-    if rows.where(F.col("Order_ID").isNull()).limit(1).count():
-        raise ValueError("Order_ID must not be NULL in the warehouse table")
-    rows.select(*WAREHOUSE_COLUMNS).write.mode("overwrite").partitionBy("Year").parquet(path)
+    """Write warehouse rows to ``path`` as Parquet partitioned by Year, replacing its content."""
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMA])
+    typed.write.mode("overwrite").partitionBy("Year").parquet(path)
+
+
+def create_warehouse_table(spark: SparkSession, name: str, location: str) -> None:
+    """Create the typed warehouse table in the catalog if absent."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in WAREHOUSE_SCHEMA)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY (Year) LOCATION '{location}'")
+
 
+def load_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
+    """Make ``rows`` the whole content of table ``name``, created if absent; ``folder`` is a new one for them."""
+    spark = rows.sparkSession
+    write_warehouse(rows, folder)
+    create_warehouse_table(spark, name, folder)
+    for held in spark.sql(f"SHOW PARTITIONS {name}").collect():  # one for each year
+        year = held[0].removeprefix("Year=")
+        spark.sql(f"ALTER TABLE {name} DROP PARTITION (Year={year if year.lstrip('-').isdigit() else 'null'})")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return spark.table(name).select(*WAREHOUSE_COLUMNS)
 
-def refresh_years(existing: DataFrame, loaded: DataFrame, supplied_years: DataFrame) -> DataFrame:
-    """The table after a run: supplied years replaced whole, other years kept with their ids.
 
-    New rows get ids above every existing id, so ids stay unique.
+def refresh_table(loaded: DataFrame, supplied_years: DataFrame, name: str, folder: str) -> DataFrame:
+    """Replace the supplied years of table ``name`` by ``loaded`` (see ``warehouse_rows``); other years stay, ids and files.
+
+    A supplied year without rows disappears.  New rows get ids above every id in the table.
+    ``folder`` is a new one for them.
     """
-    years = supplied_years.select("Year").distinct()
-    kept = existing.join(F.broadcast(years), "Year", "left_anti").select(*WAREHOUSE_COLUMNS)
-    top = existing.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    fresh = assign_surrogate_ids(loaded, start=top + 1)
-    return kept.unionByName(fresh)
+    spark = loaded.sparkSession
+    years = [r.Year for r in supplied_years.select("Year").distinct().collect()]  # bounded by the calendar
+    top = spark.table(name).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    fresh = assign_surrogate_ids(loaded.where(F.col("Year").isin(years)), start=top + 1)
+    write_warehouse(fresh, folder)
+    filled = {r.Year for r in spark.read.schema(WAREHOUSE_SCHEMA).parquet(folder).select("Year").distinct().collect()}
+    for year in years:
+        if year in filled:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (Year={year}) LOCATION '{folder}/Year={year}'")
+            spark.sql(f"ALTER TABLE {name} PARTITION (Year={year}) SET LOCATION '{folder}/Year={year}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (Year={year})")
+    return spark.table(name).select(*WAREHOUSE_COLUMNS)
 
 
 def verify_load(table: DataFrame) -> DataFrame:
@@ -96,14 +133,3 @@ def verify_load(table: DataFrame) -> DataFrame:
         F.min("Year").alias("First_Year"), F.max("Year").alias("Last_Year"),
         F.min("Order_Date").alias("Earliest_Order"), F.max("Order_Date").alias("Latest_Order"),
     )
-
-
-def master_columns_of(table: DataFrame) -> DataFrame:
-    return table.select(*MASTER_COLUMNS)
-
-
-def create_warehouse_table(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create the typed warehouse table in the catalog if absent."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in WAREHOUSE_SCHEMA.fields)
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (Year){loc}")

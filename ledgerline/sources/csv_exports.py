@@ -7,27 +7,25 @@ exactly 18 separators (19 fields).  Well-formed lines are parsed by Spark's CSV
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schema import MASTER_COLUMNS, MASTER_SCHEMA, WAREHOUSE_SCHEMA
+from ledgerline.sinks.csv_export import number_in_order
 
 FIELD_COUNT = len(MASTER_COLUMNS)
-# Possessive, so that a long field needs no stack.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# A field is wholly quoted or free of quotes.  Possessive, so that a long field needs no stack.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "sep": ","}
 _RAW_SCHEMA = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(FIELD_COUNT)])
 # Header spelling of the margin column in exports.
 CSV_NAME_ALIASES = {"Profit_Margin_%": "Profit_Margin_Pct"}
-# Lines numbered per task when numbering loaded lines.
-BUCKET_LINES = 1_000_000
 
 
 def well_formed(line: Column, fields: int = FIELD_COUNT) -> Column:
     """True when the line splits into exactly ``fields`` fields under CSV quoting."""
-    bare = F.regexp_replace(line, _QUOTED, "")
-    return (~bare.contains('"')) & (F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) == fields - 1)
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}\z")
 
 
 def parse_fields(line: Column) -> Column:
@@ -72,31 +70,15 @@ def read_master_csv(exports: DataFrame) -> DataFrame:
 
 
 def csv_read_report(exports: DataFrame) -> DataFrame:
-    """Per export: data lines read and malformed lines skipped (empty lines counted apart)."""
-    d = data_lines(exports)
-    ok = well_formed(F.col("line"))
-    return d.groupBy("export_name").agg(
-        F.count_if(ok).alias("read_lines"),
-        F.count_if(~ok & (F.length("line") > 0)).alias("skipped_malformed"),
-        F.count_if(F.length("line") == 0).alias("skipped_empty"),
+    """Per export: data lines read, and malformed and empty lines skipped; an export may have only a header."""
+    data, ok, empty = F.col("line_no") != 1, well_formed(F.col("line")), F.length("line") == 0
+    return exports.groupBy("export_name").agg(
+        F.count_if(data & ok).alias("read_lines"),
+        F.count_if(data & ~ok & ~empty).alias("malformed_lines"),
+        F.count_if(data & empty).alias("empty_lines"),
     )
 
 
-def number_by_position(df: DataFrame, group: str, position: str, bucket: int = BUCKET_LINES) -> DataFrame:
-    """Add ``__seq`` = 1..N over (group, position) order, without a global window.
-
-    Positions are cut into fixed ranges of ``bucket``; counts per (group, range) form a
-    small table whose running offsets are computed in one task, and each range is
-    numbered by its own window partition, so even one huge export splits over tasks.
-    """
-    b = df.withColumn("__r", F.floor(F.col(position) / F.lit(bucket)))
-    counts = b.groupBy(group, "__r").agg(F.count(F.lit(1)).alias("__c"))
-    offsets = counts.select(group, "__r", (F.sum("__c").over(Window.orderBy(group, "__r")) - F.col("__c")).alias("__o"))
-    n = b.join(F.broadcast(offsets), [group, "__r"])
-    pos = F.row_number().over(Window.partitionBy(group, "__r").orderBy(position))
-    return n.withColumn("__seq", F.col("__o") + pos).drop("__r", "__o")
-
-
 def bulk_load_csv(exports: DataFrame) -> DataFrame:
     """Warehouse rows of every well-formed data line, fields bound by position, ids 1..N."""
     lines = data_lines(exports).where(well_formed(F.col("line")))
@@ -104,5 +86,5 @@ def bulk_load_csv(exports: DataFrame) -> DataFrame:
     targets = [f for f in WAREHOUSE_SCHEMA.fields if f.name != "id"]
     typed = parsed.select("export_name", "line_no", *[
         _typed(F.col("fields")[i], f.dataType).alias(f.name) for i, f in enumerate(targets)])
-    numbered = number_by_position(typed, "export_name", "line_no")
+    numbered = number_in_order(typed, [F.col("export_name"), F.col("line_no")])
     return numbered.select(F.col("__seq").cast("long").alias("id"), *[f.name for f in targets])

@@ -94,11 +94,14 @@ def test_csv_export_round_trip(spark):
 
 def test_csv_writer_single_file(spark, tmp_path):
     m = master_frame(spark, [{"Year": 2020}, {"Year": 2019}])
-    write_master_csv(m, str(tmp_path / "out"))
+    write_master_csv(m, str(tmp_path / "out"), single_file=True)
     parts = [p for p in os.listdir(tmp_path / "out") if p.startswith("part-")]
     assert len(parts) == 1
     text = (tmp_path / "out" / parts[0]).read_text().splitlines()
     assert len(text) == 3 and text[1].split(",")[16] == "2019"
+    write_master_csv(m, str(tmp_path / "parts"))
+    parts = sorted(p for p in os.listdir(tmp_path / "parts") if p.startswith("part-"))
+    assert "".join((tmp_path / "parts" / p).read_text() for p in parts).splitlines() == text
 
 
 def test_malformed_csv_lines_skipped(spark):
@@ -108,28 +111,28 @@ def test_malformed_csv_lines_skipped(spark):
     quoted = 'O2,2020-01-02,"Doe, ""J""",Consumer,East,US,Technology,Phones,P,2,10.00,0.00,20.00,1.00,3.00,Same Day,2020,5.00,Low'
     exports = spark.createDataFrame(
         [("b.csv", 1, header), ("b.csv", 2, good), ("b.csv", 3, good[:40]), ("b.csv", 4, ""), ("b.csv", 5, quoted),
-         ("a.csv", 1, header), ("a.csv", 2, good)], "export_name string, line_no long, line string")
+         ("a.csv", 1, header), ("a.csv", 2, good), ("a.csv", 3, good.replace("Ann", 'A"n"n')), ("c.csv", 1, header)], "export_name string, line_no long, line string")
     rows = {(r.export_name, r.line_no): r for r in CSV.read_master_csv(exports).collect()}
     assert set(rows) == {("b.csv", 2), ("b.csv", 5), ("a.csv", 2)}
     assert rows[("b.csv", 5)].Customer_Name == 'Doe, "J"' and rows[("b.csv", 2)].Shipping_Cost == Decimal("3.125")
     loaded = CSV.bulk_load_csv(exports).orderBy("id").collect()
     assert [r.id for r in loaded] == [1, 2, 3] and loaded[0].Order_ID == "O1"
     assert loaded[1].Shipping_Cost == Decimal("3.13")
-    report = {r.export_name: (r.read_lines, r.skipped_malformed, r.skipped_empty) for r in CSV.csv_read_report(exports).collect()}
-    assert report == {"b.csv": (2, 1, 1), "a.csv": (1, 0, 0)}
+    report = {r.export_name: (r.read_lines, r.malformed_lines, r.empty_lines) for r in CSV.csv_read_report(exports).collect()}
+    assert report == {"b.csv": (2, 1, 1), "a.csv": (1, 1, 0), "c.csv": (0, 0, 0)}
 
 
 def test_warehouse_ids_and_constraints(spark):
     m = master_frame(spark, [
         {"Year": 2021, "Order_Date": dt.date(2021, 1, 2)}, {"Year": 2020, "Order_Date": None},
         {"Year": 2020, "Order_Date": dt.date(2020, 5, 1)}, {"Year": 2020, "Order_Date": dt.date(2020, 5, 1)},
-        {"Order_ID": None}, {"Customer_Name": "x" * 101}, {"Shipping_Cost": "2.345", "Year": 2022}])
+        {"Order_ID": None, "Customer_Name": "x" * 101}, {"Sales": "0.01", "Profit": "-150", "Profit_Margin_Pct": "-1500000"}, {"Shipping_Cost": "2.345", "Year": 2022}])
     rows = W.load_warehouse_rows(m).orderBy("id").collect()
     assert [r.id for r in rows] == [1, 2, 3, 4, 5]
     assert [(r.Year, r.Order_Date) for r in rows] == [
         (2020, dt.date(2020, 5, 1)), (2020, dt.date(2020, 5, 1)), (2020, None), (2021, dt.date(2021, 1, 2)), (2022, dt.date(2020, 1, 1))]
     assert rows[-1].Shipping_Cost == Decimal("2.35")
-    assert {r.reason for r in W.rejected_lines(m).collect()} == {"Order_ID is NULL", "Customer_Name longer than 100 characters"}
+    assert sorted(r.Reasons for r in W.rejected_lines(m).collect()) == [["Order_ID missing", "Customer_Name too long"], ["Profit_Margin_Pct out of range"]]
 
 
 def test_surrogate_ids_split_hot_dates(spark):
@@ -138,13 +141,24 @@ def test_surrogate_ids_split_hot_dates(spark):
     assert sorted(ids) == list(range(1, 51))
 
 
-def test_refresh_replaces_supplied_years(spark):
-    existing = W.load_warehouse_rows(master_frame(spark, [{"Year": 2019}, {"Year": 2020}, {"Year": 2021}]))
-    loaded = W.warehouse_rows(master_frame(spark, [{"Year": 2020, "Order_ID": "new"}]))
-    supplied = spark.createDataFrame([(2020,), (2021,)], "Year int")
-    out = W.refresh_years(existing, loaded, supplied).collect()
-    assert sorted((r.Year, r.Order_ID) for r in out) == [(2019, "ORD-1"), (2020, "new")]
-    assert len({r.id for r in out}) == 2
+def test_load_replaces_and_refresh_keeps_other_years(spark, tmp_path):
+    held = lambda table: sorted((r.Year, r.Order_ID) for r in table.collect())
+    W.load_table(W.load_warehouse_rows(master_frame(spark, [{"Year": 2018}])), "refreshed", str(tmp_path / "a"))
+    rows = W.load_warehouse_rows(master_frame(spark, [{"Year": 2019}, {"Year": 2020}, {"Year": 2021}]))
+    for folder in "bc":  # loading twice is loading once
+        old = W.load_table(rows, "refreshed", str(tmp_path / folder))
+        assert held(old) == [(2019, "ORD-1"), (2020, "ORD-1"), (2021, "ORD-1")]
+    ids = {r.Year: r.id for r in old.collect()}
+    supplied = spark.createDataFrame([(2020,), (2021,), (2022,)], "Year int")
+    loaded = W.warehouse_rows(master_frame(spark, [{"Year": 2020, "Order_ID": "new"}, {"Year": 2022, "Order_ID": "new"}]))
+    failing = loaded.withColumn("Region", F.raise_error(F.lit("made up for this test")).cast("string"))
+    with pytest.raises(Exception, match="made up for this test"):
+        W.refresh_table(failing, supplied, "refreshed", str(tmp_path / "d"))
+    assert held(spark.table("refreshed")) == [(2019, "ORD-1"), (2020, "ORD-1"), (2021, "ORD-1")]
+    new = W.refresh_table(loaded, supplied, "refreshed", str(tmp_path / "e"))
+    assert held(new) == [(2019, "ORD-1"), (2020, "new"), (2022, "new")]
+    now = {r.Year: r.id for r in new.collect()}
+    assert now[2019] == ids[2019] and len(set(now.values())) == 3 and min(now[2020], now[2022]) > max(ids.values())
 
 
 def test_defects_are_reproducible_and_bounded(spark, small):
@@ -157,7 +171,8 @@ def test_defects_are_reproducible_and_bounded(spark, small):
     for c in ["Discount", "Shipping_Cost", "Region"]:
         assert a.where(F.col(c).isNull()).count() >= m.where(F.col(c).isNull()).count()
     noisy = defects.inject_case_noise(m)
-    assert noisy.where(F.lower("Category") != F.lower(F.col("Category"))).count() == 0
+    lowered = lambda d: d.withColumn("Category", F.lower("Category"))
+    assert lowered(noisy).exceptAll(lowered(m)).count() == 0 and 0 < noisy.exceptAll(m).count() < 0.2 * n
     dates = defects.inject_date_formats(m)
     from ledgerline.functions.dates import parse_date_text
     back = dates.withColumn("Order_Date", parse_date_text(F.col("Order_Date")))
