@@ -7,8 +7,9 @@ from helpers import master_frame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import pct_of
-from ledgerline.operators.forecast import line_anomalies
-from ledgerline.sources.csv_exports import _QUOTED
+from ledgerline.operators import profiling, reports, trends
+from ledgerline.operators.forecast import line_anomalies, year_anomalies
+from ledgerline.sources.csv_exports import well_formed
 from ledgerline.sources.deliveries import is_yearly_name
 from ledgerline.streaming.ingest import _committed
 
@@ -21,7 +22,8 @@ def test_percentages_are_rounded_once(spark):
 
 def test_very_long_quoted_field_matches(spark):
     field = '"' + 'a""b,' * 20_000 + '"'
-    assert spark.createDataFrame([(field,)], "x string").select(F.regexp_replace("x", _QUOTED, "")).first()[0] == ""
+    lines = spark.createDataFrame([(field + "," * 18,), (field + "," * 17,), (field[:-1] + "," * 18,)], "x string")
+    assert [r[0] for r in lines.select(well_formed(F.col("x"))).collect()] == [True, False, False]
 
 
 def test_name_with_line_break_is_no_workbook(spark):
@@ -40,3 +42,21 @@ def test_lost_lines_of_a_committed_batch_are_an_error(spark, tmp_path):
     spark.createDataFrame([(1,)], "batch_id long").write.parquet(str(tmp_path / "commits"))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         _committed(spark, str(tmp_path), "lines", "batch_id long").count()
+
+
+def test_yearly_growth_figures(spark):
+    m = master_frame(spark, [{"Year": y, "Sales": s} for y, s in [(2018, "100"), (2019, "80"), (2020, "121")]])
+    assert tuple(trends.revenue_cagr(m).first()) == (2018, 2020, 10.0)
+    growth = {r.Year: (r.Growth_Pct, r.Is_Decline) for r in reports.growth_series_from_master(m).collect()}
+    assert growth == {2019: (Decimal("-20.00"), True), 2020: (Decimal("51.25"), False)}
+    steady = master_frame(spark, [{"Year": 2000 + i, "Sales": str(100 if i < 12 else 900)} for i in range(14)])
+    assert [r.Year for r in year_anomalies(steady).where("Is_Anomaly").collect()] == [2012]
+
+
+def test_losses_and_discounts(spark):
+    m = master_frame(spark, [{"Sales": "1", "Profit": "-1", "Discount": "0.30", "Profit_Margin_Pct": "-100"}, {"Sales": "2", "Profit": "1", "Discount": "0.29"},
+                             {"Sales": "3", "Profit": None, "Discount": "0.40", "Profit_Margin_Pct": "20"}, {"Sales": "4", "Profit": "5"}])
+    assert profiling.loss_order_share(m).first()[0] == 25.0
+    assert profiling.high_discount_margin(m).first()[0] == -40.0
+    found = profiling.correlations_with_sales(m).collect()
+    assert [tuple(r) for r in found[:2]] == [("Profit", 1.0), ("Sales", 1.0)] and found[-1].Corr is None
