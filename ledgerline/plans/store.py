@@ -3,7 +3,7 @@
 Reports read the cleaned master; recomputing it inside every report (and inside every
 branch of one report) would repeat the whole cleaning.  The master is instead written once
 as Parquet partitioned by Year under the shared folder, in a directory named by a digest
-of the input tables' paths, sizes and modification times, and later reports scan that
+of every input file's path, size and modification time, and later reports scan that
 table (column-pruned, Year-partition-pruned).  New or changed input files give a new
 digest, and so does a change of the library's code, so a stale master is never read.
 """
@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import pathlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.session import shared_path
@@ -30,17 +32,10 @@ def code_digest() -> str:
 
 
 def snapshot_digest(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of the given paths' total size, file count and latest modification time."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        latest = max(s.getModificationTime() for s in fs.listStatus(path))
-        parts.append(f"{fs.makeQualified(path).toString()}|{summary.getLength()}|{summary.getFileCount()}|{latest}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:20]
+    """Digest of the path, size and modification time of every file under ``paths``; no file's content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return hashlib.sha1(repr(tuple(files.agg(F.count("*"), F.sum(each)).first())).encode()).hexdigest()[:20]
 
 
 def materialized(spark: SparkSession, name: str, inputs: list[str], build, schema: StructType) -> DataFrame:
@@ -48,9 +43,13 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build, schem
 
     It is built and written first if absent; an empty table reads back empty, not unreadable.
     """
-    target = shared_path(spark, "materialized", name, f"{code_digest()}-{snapshot_digest(spark, inputs)}")
-    jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
-    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
-        build().write.mode("overwrite").partitionBy("Year").parquet(target)
+    folder = shared_path(spark, "materialized", name, f"{code_digest()}-{snapshot_digest(spark, inputs)}")
+    # Each build has a folder of its own, so sessions that build at the same time don't disturb one another.
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    finished = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    if finished:
+        target = finished[0].getPath().getParent().toString()
+    else:
+        target = f"{folder}/{uuid.uuid4().hex}"
+        build().write.partitionBy("Year").parquet(target)
     return spark.read.schema(schema).parquet(target).select(*schema.names)
