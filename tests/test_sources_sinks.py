@@ -168,8 +168,10 @@ def test_defects_are_reproducible_and_bounded(spark, small):
     assert a.count() == n
     b = defects.inject_nulls(m.repartition(5))
     assert a.exceptAll(b).count() == 0
-    for c in ["Discount", "Shipping_Cost", "Region"]:
-        assert a.where(F.col(c).isNull()).count() >= m.where(F.col(c).isNull()).count()
+    near = lambda found, of, rate: abs(found - rate * of) <= 4 * (rate * of) ** 0.5  # four standard deviations
+    for c, rate in {"Discount": 0.03, "Shipping_Cost": 0.04, "Region": 0.02}.items():
+        filled = m.where(F.col(c).isNotNull()).count()
+        assert near(filled - a.where(F.col(c).isNotNull()).count(), filled, rate)
     noisy = defects.inject_case_noise(m)
     lowered = lambda d: d.withColumn("Category", F.lower("Category"))
     assert lowered(noisy).exceptAll(lowered(m)).count() == 0 and 0 < noisy.exceptAll(m).count() < 0.2 * n
@@ -177,6 +179,7 @@ def test_defects_are_reproducible_and_bounded(spark, small):
     from ledgerline.functions.dates import parse_date_text
     back = dates.withColumn("Order_Date", parse_date_text(F.col("Order_Date")))
     assert back.exceptAll(m).count() == 0
+    assert near(dates.where("Order_Date like '__/__/____'").count(), dates.where("Order_Date is not null").count(), 0.05)
     dup = defects.inject_duplicates(m)
     per_year = dup.groupBy("Year").count().join(m.groupBy("Year").count().withColumnRenamed("count", "n"), "Year")
     assert all(2 <= r["count"] - r.n <= 3 for r in per_year.collect())
