@@ -38,7 +38,9 @@ def distinct_words(text: str | None) -> set[str]:
 
 def grams(word: str) -> list[str]:
     """The letter n-grams of a word without its punctuation, one ending at each letter and one at its end."""
-    letters = "".join(c for c in word[:LONGEST_WORD] if c.isalpha())
+    letters = word[:LONGEST_WORD]
+    if not letters.isalpha():
+        letters = "".join(filter(str.isalpha, letters))
     if not letters:
         return []
     line = "^" * (ORDER - 1) + letters + "$"
@@ -141,7 +143,7 @@ class WordRatios(dict):
 
     def __missing__(self, word: str) -> float:
         get = self.ratio.get
-        value = sum(r if (r := get(g)) is not None else get(g[:-1], 0.0) for g in grams(word))
+        value = sum([r if (r := get(g)) is not None else get(g[:-1], 0.0) for g in grams(word)])
         if len(self) < REMEMBERED:
             self[word] = value
         return value
