@@ -20,14 +20,19 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
-#: Kinds of values in the order in which they are tried at a place of the text.
-PATTERNS = re.compile(
-    r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+)"
-    r"|(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)"
-    r"|(?<![\w.-])(?P<date>\d{4}-\d\d-\d\d|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\w-])"
-    r"|(?<![\w.-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
-    r"|(?<![\w.-])(?P<national>\d{3}-\d\d-\d{4})(?![\w-])"
-    r"|(?<![\w.])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15})(?![\w-])", re.ASCII)
+#: Kinds of values in the order in which they are tried at a place of the text.  Card numbers, which may run on over blanks, come last.
+KINDS = {kind: re.compile(pattern, re.ASCII) for kind, pattern in {
+    "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
+    "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
+    "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?:(?![\w-])|(?=[Tt]\d\d))",
+    "national": r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])",
+    "phone": r"(?<![\w.])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15})(?![\w-])",
+    "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
+}.items()}
+ANY_KIND = re.compile("|".join(p.pattern for p in KINDS.values()), re.ASCII)
+#: Card numbers by their count of digits, long ones first, and how they are usually grouped.
+CARDS = [re.compile(rf"(?<![\w.])\d(?:[ -]?\d){{{n - 1}}}(?!\w)", re.ASCII) for n in range(19, 12, -1)]
+GROUPED = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1(?:\d{1,4}|\d{4}\1\d{3})|\d{4}([ -])\d{6}\2\d{4,5}", re.ASCII)
 
 
 def permute(values: list[int], sizes: list[int], key: bytes, kind: str, back: bool = False) -> list[int]:
@@ -66,6 +71,36 @@ def check_digit(digits: list[int]) -> int:
     return -sum(d if i % 2 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits))) % 10
 
 
+def is_card(text: str) -> bool:
+    digits = [int(c) for c in text if c.isdigit()]
+    return check_digit(digits[:-1]) == digits[-1]
+
+
+def card_end(text: str, start: int) -> int | None:
+    """Where the card number that begins at ``start`` ends.
+
+    Numbers beside a card may seem to belong to it, so one in usual groups goes before all others that it overlaps.
+    """
+    valid = lambda at: [m for p in CARDS if (m := p.match(text, at)) and is_card(m[0])]
+    grouped = lambda found: [m for m in found if GROUPED.fullmatch(m[0])]
+    found = valid(start)
+    if first := grouped(found):
+        return first[0].end()
+    if not found or any(grouped(valid(at)) for at in range(start + 1, found[0].end())):
+        return None
+    return found[0].end()
+
+
+def value_at(text: str, start: int, key: bytes) -> tuple[str, int, str] | None:
+    """Kind, end and pseudonym of the value that begins at ``start``."""
+    for kind, pattern in KINDS.items():
+        if m := pattern.match(text, start):
+            end = card_end(text, start) if kind == "card" else m.end()
+            if end and (new := pseudonym(kind, text[start:end], key)) is not None:
+                return kind, end, new
+    return None
+
+
 def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | None:
     """The pseudonym of a value, or its original with ``back``; None where the text isn't such a value."""
     digits = [int(c) for c in text if c.isdigit()]
@@ -82,20 +117,26 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
         parts = [int(p) for p in text.split(".")]
         return ".".join(map(str, permute(parts, [256] * 4, key, kind, back))) if max(parts) < 256 else None
     if kind == "date":
-        parts = re.split(r"[-/.]", text)
-        order = (0, 1, 2) if "-" in text else (2, 0, 1) if "/" in text else (2, 1, 0)
-        try:
-            day = datetime.date(*(int(parts[i]) for i in order)).toordinal()
-        except ValueError:
+        parts, sign = re.split(r"[-/.]", text), re.search(r"[-/.]", text)[0]
+        for order in {"-": [(0, 1, 2)], "/": [(2, 0, 1), (2, 1, 0)], ".": [(2, 1, 0), (2, 0, 1)]}[sign]:
+            try:
+                date = datetime.date(*(int(parts[i]) for i in order))
+            except ValueError:
+                continue
+            break
+        else:
             return None
-        if not FIRST_DAY <= day <= LAST_DAY:
+        if not FIRST_DAY <= date.toordinal() <= LAST_DAY:
             return None
-        moved = datetime.date.fromordinal(FIRST_DAY + permute([day - FIRST_DAY], [LAST_DAY - FIRST_DAY + 1], key, kind, back)[0])
-        sign = "-/."["-/.".index(re.search(r"[-/.]", text)[0])]
+        # Days above 12 stay above 12, so the order of day and month is read from the new date as from the old one.
+        moved = None
+        while moved is None or (moved.day > 12) != (date.day > 12):
+            day = (moved or date).toordinal() - FIRST_DAY
+            moved = datetime.date.fromordinal(FIRST_DAY + permute([day], [LAST_DAY - FIRST_DAY + 1], key, kind, back)[0])
         wide = dict(zip(order, (f"{moved.year:04}", f"{moved.month:02}", f"{moved.day:02}"), strict=True))
         return sign.join(wide[i] for i in range(3))
     if kind == "card":
-        if check_digit(digits[:-1]) != digits[-1]:
+        if not is_card(text):
             return None
         moved = permute(digits[:-1], [10] * (len(digits) - 1), key, kind, back)
         return refill(text, [*moved, check_digit(moved)])
@@ -109,16 +150,18 @@ def replace_all(text: str | None, key: bytes) -> tuple[str | None, list[dict]]:
     """The text with pseudonyms, and what was replaced: kind, place in the new text, pseudonym."""
     if not text or not re.search(r"[0-9@]", text):
         return text, []
-    out, found, at, size = [], [], 0, 0
-    for m in PATTERNS.finditer(text):
-        new = pseudonym(m.lastgroup, m[0], key)
-        if new is None:
+    out, found, at, size, start = [], [], 0, 0, 0
+    while m := ANY_KIND.search(text, start):
+        start = m.start()
+        if not (value := value_at(text, start, key)):
+            start += 1
             continue
-        out += [text[at : m.start()], new]
-        size += m.start() - at
-        found.append({"kind": m.lastgroup, "start": size, "value": new})
+        kind, end, new = value
+        out += [text[at:start], new]
+        size += start - at
+        found.append({"kind": kind, "start": size, "value": new})
         size += len(new)
-        at = m.end()
+        at = start = end
     return ("".join([*out, text[at:]]), found) if found else (text, [])
 
 
@@ -126,7 +169,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced, and ``pseudonyms``: what was put where.
 
     All other columns stay; one named ``pseudonyms`` is replaced.  Null and empty texts stay as
-    they are.  Dates outside 1900 to 2099 and impossible ones are no dates.
+    they are.  Dates outside 1900 to 2099 and impossible ones are no dates; with slashes the month
+    comes first and with dots the day, unless only the other order is possible.
     """
     docs = docs.drop("pseudonyms").withColumn("text", F.col("text").cast("string"))
     at = docs.columns.index("text")

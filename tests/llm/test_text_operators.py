@@ -156,6 +156,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (rows[2].text, rows[3].text) == (None, "")
 
 
+@pytest.mark.parametrize(("text", "kinds"), [
+    ("4111 1111 1111 1111 123", ["card"]), ("4111 1111 1111 1111 12/27", ["card"]), ("2 4111111111111111", ["card"]), ("12 4111-1111-1111-1111-9", ["card"]),
+    ("123-45-6789 2020-01-02", ["national", "date"]), ("25/12/2024", ["date"]), ("12.25.2024", ["date"]), ("2024-05-01T10:00", ["date"])])
+def test_values_beside_other_numbers_are_replaced(text, kinds):
+    """All personal data here is made up."""
+    new, found = pseudonyms.replace_all(text, b"a key")
+    assert [f["kind"] for f in found] == kinds
+    assert not any(v in new for v in ("1111 1111", "1111-1111", "11111111", "123-45-6789", "2020-01-02", "25/12/2024", "12.25.2024", "2024-05-01"))
+    for f in found:
+        old = pseudonyms.pseudonym(f["kind"], f["value"], b"a key", back=True)
+        assert old in text and new[f["start"] :].startswith(f["value"])
+
+
 def test_permutation_reaches_every_value():
     assert len({tuple(pseudonyms.permute([a, b], [7, 5], b"k", "t")) for a in range(7) for b in range(5)}) == 35
 
