@@ -122,6 +122,16 @@ def test_benchmark_passages(spark):
     assert decontamination.find_benchmark(frame(spark, []), items).count() == 0
 
 
+def test_large_benchmark_is_read_in_parts(spark, monkeypatch):
+    texts = [(i, words(40)) for i in range(6)] + [(6, None), (6, None)]
+    items = spark.createDataFrame([(i, " ".join(t.split(" ")[i : i + 25])) for i, t in texts[:4]] + [(9, VOCABULARY[0]), (10, texts[0][1])], "item_id long, text string")
+    found = lambda: sorted(map(repr, decontamination.find_benchmark(frame(spark, texts), items).collect()))
+    whole = found()
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 200)
+    assert len(list(decontamination.parts(items.collect()))) > 3
+    assert found() == whole
+
+
 def test_archives_read_back(spark, tmp_path):
     page = "<p>" + "ä" * 60
     rows = [(3, "http://a/ b", page), (1, "http://b", page), (1, "http://b", page), (2, None, None), (4, "u", "short"), (5, "u", "short"), (None, "u", "x" * 200)]
