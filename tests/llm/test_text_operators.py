@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import decontamination, jaccard_join, neighbours, packing, preferences, pseudonyms, quality, token_histogram, toxicity, warc
 from ledgerline.llm.tokens import tokenizer_file, tokenizer_json
 
@@ -132,6 +133,15 @@ def test_large_benchmark_is_read_in_parts(spark, monkeypatch):
     assert found() == whole
 
 
+def test_short_items_drop_only_what_they_make_up(spark, tmp_path):
+    passage = words(12)
+    texts = [(1, "Paris " + words(30)), (2, "Paris!"), (3, words(30) + " " + passage), (4, "yes Paris no"), (5, None), (6, "yes yes, no")]
+    items = [(1, "Paris"), (2, passage), (3, "yes"), (4, "no")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, frame(spark, texts), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5]
+
+
 def test_archives_read_back(spark, tmp_path):
     page = "<p>" + "ä" * 60
     rows = [(3, "http://a/ b", page), (1, "http://b", page), (1, "http://b", page), (2, None, None), (4, "u", "short"), (5, "u", "short"), (None, "u", "x" * 200)]
