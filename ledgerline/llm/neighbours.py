@@ -7,6 +7,9 @@ curve; what it finds there is ranked by the exact product and merged over the cu
 
 Windows are shares of all vectors, not fixed numbers: without any clusters in the data, as many
 more vectors have to be compared as there are, and recall stays the same at every size.
+
+Curves tell vectors of like length apart best, so each range of lengths has its own; a query asks
+in all of them.  A range with few vectors has no curves: all its vectors are compared.
 """
 
 from __future__ import annotations
@@ -21,6 +24,10 @@ from pyspark.sql import functions as F
 CURVES, DIRECTIONS, BITS = 16, 4, 12
 #: Blocks of a curve, and how many of them a query reads on either side of its own.
 BLOCKS, AROUND = 30, 1
+#: Below so many vectors in a range of lengths, where a window would hold under two thousand, all are compared.
+CURVES_FROM = 20_000
+#: There, queries are dealt out to so many groups, as large as those that meet in a block.
+GROUPS = BLOCKS // (2 * AROUND + 1)
 #: Rows from which the blocks' limits are taken.
 SAMPLE_ROWS = 20_000
 #: Vectors and queries that one task compares at a time.
@@ -91,6 +98,33 @@ class Curves:
         return np.array([np.searchsorted(limits, k, side="left") for limits, k in zip(self.limits, keys, strict=True)]).T
 
 
+def vector_cells(curves: list[Curves | None], at: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
+    """The numbers of the cells where queries find each vector; ``at`` says which of the ``curves`` are its own."""
+    out = [np.zeros(0, np.int32)] * len(at)
+    for i in np.unique(at):
+        own = np.flatnonzero(at == i)
+        if curves[i] is None:
+            cells = np.tile(np.arange(GROUPS), (len(own), 1))
+        else:
+            cells = np.arange(CURVES) * BLOCKS + curves[i].blocks(vectors[own])
+        for row, c in zip(own, (cells + i * CURVES * BLOCKS).astype(np.int32), strict=True):
+            out[row] = c
+    return out
+
+
+def query_cells(curves: list[Curves | None], groups: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
+    """The numbers of the cells that each query reads, in every range of lengths."""
+    found = []
+    for i, own in enumerate(curves):
+        if own is None:
+            cells = groups[:, None]
+        else:
+            first = np.clip(own.blocks(queries, True) - AROUND, 0, BLOCKS - 1 - 2 * AROUND)  # windows at an end reach further in
+            cells = ((np.arange(CURVES) * BLOCKS + first)[:, :, None] + np.arange(2 * AROUND + 1)).reshape(len(queries), -1)
+        found.append(cells + i * CURVES * BLOCKS)
+    return list(np.hstack(found).astype(np.int32))
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` as doubles, of vectors that are neither null, zero nor hold null or non-finite numbers."""
     number = F.transform(F.col("embedding"), lambda x: x.cast("double"))
@@ -109,35 +143,49 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     dimension than the first take no part; rows that repeat count once.
     """
     spark, schema = vectors.sparkSession, "query_id long, ids array<long>, scores array<double>"
-    found = usable(vectors)
-    sample = found.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()["embedding"]
-    if sample.empty:
+    # Ranges of lengths that differ by a factor of two at most; vectors of length one lie in the middle of theirs.
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    found = usable(vectors).withColumn("range", F.coalesce(F.floor(F.log2(length) + 0.5), F.lit(-10_000)).cast("long"))
+    first_row = found.orderBy(F.xxhash64("vec_id"), "vec_id").select(F.size("embedding")).first()
+    if first_row is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dimension = len(sample[0])
-    curves = Curves.fit(np.stack([v for v in sample if len(v) == dimension]))
-    of_size = F.size("embedding") == dimension
+    of_size = F.size("embedding") == first_row[0]
+    counts = dict(map(tuple, found.where(of_size).groupBy("range").agg(F.count_distinct(F.xxhash64("embedding"))).collect()))
+    ranges = sorted(counts)
+    large = [x for x in ranges if counts[x] >= CURVES_FROM]
+    curves: list[Curves | None] = [None] * len(ranges)
+    if large:
+        part = F.pmod(F.xxhash64(F.lit("sample"), "embedding"), F.lit(1_000_000))
+        chosen = F.lit(False)
+        for x in large:
+            chosen |= (F.col("range") == x) & (part < int(1_000_000 * SAMPLE_ROWS / len(large) / counts[x]) + 1)
+        sample = found.where(of_size & chosen).select("range", "embedding").distinct().toPandas()
+        for x, own in sample.groupby("range")["embedding"]:
+            curves[ranges.index(x)] = Curves.fit(np.stack(own))
     # Equal vectors are one point: no query needs more of their ids than it may return, and one for itself.
     first = Window.partitionBy("embedding").orderBy("vec_id")
     points = (found.where(of_size).distinct().withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= k + 1)
-              .groupBy("embedding").agg(F.collect_list("vec_id").alias("ids")))
+              .groupBy("range", "embedding").agg(F.collect_list("vec_id").alias("ids")))
     asked = usable(queries).where(of_size).distinct()
 
-    def placed(rows: DataFrame, ask: bool) -> DataFrame:
-        @F.pandas_udf("array<int>")
-        def blocks(embedding: pd.Series) -> pd.Series:
-            return pd.Series(list(curves.blocks(np.stack(embedding), ask).astype(np.int32))) if len(embedding) else pd.Series([], dtype=object)
+    @F.pandas_udf("array<int>")
+    def having(own: pd.Series, embedding: pd.Series) -> pd.Series:
+        return pd.Series(vector_cells(curves, np.searchsorted(ranges, own), np.stack(embedding)) if len(own) else [], dtype=object)
 
-        return rows.select("*", F.posexplode(blocks("embedding")).alias("curve", "block"))
+    @F.pandas_udf("array<int>")
+    def asked_of(group: pd.Series, embedding: pd.Series) -> pd.Series:
+        return pd.Series(query_cells(curves, group.to_numpy(), np.stack(embedding)) if len(group) else [], dtype=object)
 
-    n_vectors, n_queries = found.count(), asked.count()
+    n_vectors, n_queries = sum(counts.values()), asked.count()
     tiles = -(-n_vectors // (BLOCKS * TILE_VECTORS)), -(-n_queries * (2 * AROUND + 1) // (BLOCKS * TILE_QUERIES)) or 1
     every = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
     tile = lambda n, column: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
-    cell = ["curve", "block", "vector_tile", "query_tile"]
-    first_block = F.greatest(F.lit(0), F.least(F.col("block") - AROUND, F.lit(BLOCKS - 1 - 2 * AROUND)))  # windows at an end reach further in
-    sides = placed(points, False).withColumn("vector_tile", tile(tiles[0], "embedding")).select("*", every(tiles[1], "query_tile"))
-    asking = (placed(asked, True).withColumn("query_tile", tile(tiles[1], "vec_id"))
-              .withColumn("block", F.explode(F.sequence(first_block, first_block + 2 * AROUND))).select("*", every(tiles[0], "vector_tile")))
+    cell = ["cell", "vector_tile", "query_tile"]
+    sides = (points.select("*", F.explode(having("range", "embedding")).alias("cell"))
+             .withColumn("vector_tile", tile(tiles[0], "embedding")).select("*", every(tiles[1], "query_tile")))
+    group = F.pmod(F.xxhash64(F.lit("group"), "vec_id"), F.lit(GROUPS))
+    asking = (asked.select("*", F.explode(asked_of(group, "embedding")).alias("cell"))
+              .withColumn("query_tile", tile(tiles[1], "vec_id")).select("*", every(tiles[0], "vector_tile")))
 
     def best(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
         if q.empty or v.empty:

@@ -219,6 +219,25 @@ def test_nearest_vectors_mostly_found(spark):
     assert neighbours.nearest(df.limit(0), df).count() == 0
 
 
+@pytest.mark.parametrize("curves_from", [neighbours.CURVES_FROM, 1000])
+def test_one_long_vector_hides_no_others(spark, monkeypatch, curves_from):
+    monkeypatch.setattr(neighbours, "CURVES_FROM", curves_from)
+    vectors = RNG.normal(size=(4000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 50
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest(df, df.where("vec_id % 40 = 0")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = [len(set(np.argsort(-np.where(np.arange(4000) == q, -9e9, vectors @ vectors[q]))[:20]) & found) for q, found in got.items()]
+    assert len(hits) == 100 and np.mean(hits) >= (20 if curves_from > 4000 else 18)
+
+
+def test_few_vectors_are_all_returned(spark):
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(RNG.normal(size=(21, 8)))], "vec_id long, embedding array<double>")
+    assert {r["count"] for r in neighbours.nearest(df, df).groupBy("query_id").count().collect()} == {20}
+
+
 def test_learned_scores_tell_held_out_labels(spark):
     """The insults are made up for the test."""
     bad = [i % 3 == 0 for i in range(240)]
