@@ -112,6 +112,14 @@ def test_near_duplicates_equal_brute_force(spark, odd_texts):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [1, 4, 5, 6, 7, 8, 10, 12]
 
 
+def test_copies_of_a_text_without_id_are_still_linked(spark):
+    base = words(60)
+    near = base.split(" ")
+    near[30] = "changed"
+    rows = frame(spark, [(None, base), (2, base), (3, " ".join(near))]).coalesce(1)
+    assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(rows).collect()} == {None: None, 2: 2, 3: 2}
+
+
 def test_benchmark_passages(spark):
     item, short = words(14), "Só curto"
     texts = [(1, "Before. " + item.upper().replace("É", "é").replace(" ", " -- ") + "! After"), (2, words(30)), (3, None), (4, "é só CURTO"), (5, " ".join(item.split(" ")[:9]))]
