@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import math
 import pickle
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 
@@ -32,13 +33,36 @@ REMEMBERED = 1_000_000
 LONGEST_WORD = 40
 
 
+SIGNS = re.compile(r"[!-/:-@\[-`{-~]+")
+
+
+def pieces(run: str) -> list[str]:
+    """A long run without blanks as words: parted at signs, then in pieces that overlap, so no n-gram is missed."""
+    step = LONGEST_WORD - ORDER + 1
+    return [word[i : i + LONGEST_WORD] for word in SIGNS.split(run) if word for i in range(0, max(1, len(word) - ORDER + 1), step)]
+
+
+def word_counts(text: str | None) -> Counter[str]:
+    """How often each word occurs in a text."""
+    found = Counter((text or "").lower().split())
+    for run in [w for w in found if len(w) > LONGEST_WORD]:
+        n = found.pop(run)
+        for piece in pieces(run):
+            found[piece] += n
+    return found
+
+
 def distinct_words(text: str | None) -> set[str]:
-    return set((text or "").lower().split())
+    found = set((text or "").lower().split())
+    for run in [w for w in found if len(w) > LONGEST_WORD]:
+        found.remove(run)
+        found.update(pieces(run))
+    return found
 
 
 def grams(word: str) -> list[str]:
     """The letter n-grams of a word without its punctuation, one ending at each letter and one at its end."""
-    letters = word[:LONGEST_WORD]
+    letters = word
     if not letters.isalpha():
         letters = "".join(filter(str.isalpha, letters))
     if not letters:

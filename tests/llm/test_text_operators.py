@@ -246,6 +246,13 @@ def test_few_vectors_are_all_returned(spark):
     assert {r["count"] for r in neighbours.nearest(df, df).groupBy("query_id").count().collect()} == {20}
 
 
+def test_late_letters_count_for_toxicity():
+    """The insults are made up for the test."""
+    ratios = toxicity.WordRatios({g: 1.0 for g in toxicity.grams("snurfhead")})
+    for run in ("字" * 300 + "snurfhead", "some/ordinary/words/joined/by/signs/and/then/snurfhead"):
+        assert max(ratios[w] for w in toxicity.distinct_words(run)) >= 5
+
+
 def test_learned_scores_tell_held_out_labels(spark):
     """The insults are made up for the test."""
     bad = [i % 3 == 0 for i in range(240)]
