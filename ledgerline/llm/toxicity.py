@@ -3,9 +3,10 @@
 Toxic words are rare, so both models predict a word letter by letter: counts of letter n-grams are
 kept for toxic and for ordinary documents, and what a class has not seen backs off to shorter
 n-grams whose continuation counts all documents of the corpus share.  A word that neither
-class knows thus speaks for neither.  A document's score compares the log-likelihoods of its words
-under both models: the mean of its most toxic words, less what so many words reach by chance,
-and the mean excess over all words, turned into a probability on labelled documents set aside.
+class knows thus speaks for neither.  A document's score compares its log-likelihoods under both
+models: the difference over the whole text, every repeat included, by its length; beside it the
+mean of its most toxic words, less what so many words reach by chance, and the mean excess over its
+different words.  Labelled documents set aside turn these into a probability.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ LABELLED_DOCUMENTS = 20_000
 #: Of four parts of them, one is set aside for the calibration.
 PARTS = 4
 TOP_WORDS, CHANCE_WORDS, EXCESS = 5, 25, 2.0
+#: What is compared: all words in all places, the most toxic ones, and what single words exceed the usual by.
+FEATURES = ("mean", "top", "excess")
 #: Words that a worker remembers.
 REMEMBERED = 1_000_000
 LONGEST_WORD = 40
@@ -172,11 +175,13 @@ class WordRatios(dict):
             self[word] = value
         return value
 
-    def features(self, text: str | None) -> tuple[float, float]:
-        ratios = np.fromiter(map(self.__getitem__, distinct_words(text)), float)
-        n = len(ratios)
+    def features(self, text: str | None) -> tuple[float, float, float]:
+        counts = word_counts(text)
+        n = len(counts)
+        ratios = np.fromiter(map(self.__getitem__, counts), float, n)
+        times = np.fromiter(counts.values(), float, n)
         top = np.partition(ratios, n - TOP_WORDS)[n - TOP_WORDS :] if n > TOP_WORDS else ratios
-        return top.sum() / TOP_WORDS - math.log(n + CHANCE_WORDS), np.maximum(ratios - EXCESS, 0).sum() / max(n, TOP_WORDS)
+        return ratios @ times / max(times.sum(), 1), top.sum() / TOP_WORDS - math.log(n + CHANCE_WORDS), np.maximum(ratios - EXCESS, 0).sum() / max(n, TOP_WORDS)
 
 
 @functools.lru_cache(maxsize=1)
@@ -185,17 +190,17 @@ def word_ratios(packed: bytes) -> WordRatios:
 
 
 def with_features(docs: DataFrame, sent) -> DataFrame:
-    """``docs`` with the two comparisons ``top`` and ``excess`` in place of ``text``."""
+    """``docs`` with the comparisons ``FEATURES`` in place of ``text``."""
     docs = docs.select(*[c for c in docs.columns if c != "text"], "text")
 
     def score(batches):
         features = word_ratios(sent.value).features
         for batch in batches:
             found = [features(t) for t in batch.columns[-1].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array([f[i] for f in found], pa.float64()) for i in (0, 1))], names=[*batch.schema.names[:-1], "top", "excess"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array([f[i] for f in found], pa.float64()) for i in range(len(FEATURES)))], names=[*batch.schema.names[:-1], *FEATURES])
 
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema[:-1])
-    return docs.mapInArrow(score, f"{schema}top double, excess double")
+    return docs.mapInArrow(score, schema + ", ".join(f"{name} double" for name in FEATURES))
 
 
 def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
@@ -227,6 +232,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return docs.select("doc_id", F.lit(float(share)).alias("score"))
     counts = class_counts(labelled.where("part > 0"))
     sent = spark.sparkContext.broadcast(pickle.dumps(compare(counts, shared_backoff(docs, counts))))
-    aside = np.array(with_features(labelled.where("part = 0").select("toxic", "text"), sent).collect(), float).reshape(-1, 3)
-    top, excess, constant = map(float, logistic(aside[:, 1:], aside[:, 0]))
-    return with_features(docs, sent).select("doc_id", (1 / (1 + F.exp(-(top * F.col("top") + excess * F.col("excess") + constant)))).alias("score"))
+    aside = np.array(with_features(labelled.where("part = 0").select("toxic", "text"), sent).collect(), float).reshape(-1, 1 + len(FEATURES))
+    *weights, constant = map(float, logistic(aside[:, 1:], aside[:, 0]))
+    total = sum((w * F.col(name) for w, name in zip(weights, FEATURES, strict=True)), F.lit(constant))
+    return with_features(docs, sent).select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))

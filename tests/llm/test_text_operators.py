@@ -246,6 +246,12 @@ def test_few_vectors_are_all_returned(spark):
     assert {r["count"] for r in neighbours.nearest(df, df).groupBy("query_id").count().collect()} == {20}
 
 
+def test_repeats_count_for_toxicity():
+    """The insults are made up for the test."""
+    ratios = toxicity.WordRatios({g: 1.0 for g in toxicity.grams("snurfhead")})
+    assert ratios.features("snurfhead " * 39 + "a b c d")[0] > 2 * ratios.features("snurfhead a b c d")[0]
+
+
 def test_late_letters_count_for_toxicity():
     """The insults are made up for the test."""
     ratios = toxicity.WordRatios({g: 1.0 for g in toxicity.grams("snurfhead")})
