@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, jaccard_join, neighbours, packing, pseudonyms, quality, token_histogram, warc
+from ledgerline.llm import alignment, credentials, decontamination, jaccard_join, neighbours, packing, periodic, pseudonyms, quality, token_histogram, warc
 from ledgerline.llm.toxicity import score_toxicity
 from ledgerline.llm.tokens import tokenizer_file, tokenizer_json
 from ledgerline.session import fresh_shared_path
@@ -77,3 +77,30 @@ def text_quality(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's group of near copies, named by the group's smallest id."""
     return jaccard_join.near_duplicates(texts(spark, tables))
+
+
+def linked_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """The secrets in each document: those that stand alone and those that only their neighbours give away."""
+    found = credentials.find_credentials(texts(spark, tables))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    of = lambda *kinds: F.filter("spans", lambda s: s.kind.isin(*kinds))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(of("assign", "access", "hex")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), "credentials")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words in each document, with check sums of all runs and of the text without them."""
+    found = periodic.periodic_runs(docs)
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("back"), (-r.period).alias("short"))))
+    return (found.withColumn("_longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.back")).alias("start"), F.col("_longest.length").alias("length"), (-F.col("_longest.short")).alias("period"),
+                    F.expr("1000 * _longest.length div -_longest.short").alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how usual the matched pairs are."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        aligned = alignment.align_tokens(texts(spark, tables), tokenizer_json(tokenizer_file()), f.read())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return alignment.with_corpus_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "pair_links"))

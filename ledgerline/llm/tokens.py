@@ -4,12 +4,25 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import sys
 from array import array
 
 #: Words that a worker remembers, the first ones it meets, in some 200 MB; others are encoded each time.
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 48
+#: A blank between two characters that are not white space, and any other blank.
+WORD_START = re.compile(r"(?<=\S) (?=\S)")
+OTHER_BLANK = re.compile(r" (?!\S)|(?<!\S) ")
+
+
+def space_led_words(text: str) -> list[str]:
+    """The text cut at blanks where a tokenizer surely starts a new token; each part but the first had a blank before it.
+
+    A blank beside other white space, such as a no-break space or a line break, may belong to
+    one token with it, so no cut is made there.
+    """
+    return WORD_START.split(text) if OTHER_BLANK.search(text) else text.split(" ")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -26,9 +39,8 @@ def tokenizer_json(path: str) -> str:
 class ByteLevelEncoder(dict):
     """Encodes texts with a byte-level BPE tokenizer as little-endian unsigned 32-bit ids.
 
-    Such a tokenizer starts a new word at every single space that follows a non-space, so
-    the ids of a text are those of its space-led words in a row.  The mapping remembers
-    ``word -> ids of " " + word``.  Texts with runs of spaces are encoded as they are.
+    The ids of a text are those of its space-led words in a row.  The mapping remembers
+    ``word -> ids of " " + word``.
     """
 
     def __init__(self, json_text: str):
@@ -53,9 +65,7 @@ class ByteLevelEncoder(dict):
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if "  " in text:
-            return self.plain(text)
-        first, *rest = text.split(" ")
+        first, *rest = space_led_words(text)
         return self.plain(first) + b"".join(map(self.__getitem__, rest))
 
 
