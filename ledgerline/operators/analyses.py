@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.numeric import pct_of, round_to
 from ledgerline.operators.metrics import distinct_orders, per, sql_sum
-from ledgerline.operators.trends import growth_pct
+from ledgerline.operators.ranking import ranks_within
+from ledgerline.operators.trends import growth_pct, year_order
 
-def year_order():
-    """Window over a one-row-per-year aggregate, in year order."""
-    return Window.orderBy("Year")
 # Monthly report month names (English, full).
 MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August",
                "September", "October", "November", "December"]
@@ -135,19 +133,16 @@ def product_revenue(wh: DataFrame) -> DataFrame:
 
 
 def product_rank_in_category(wh: DataFrame) -> DataFrame:
-    w = Window.partitionBy("Category").orderBy(F.desc_nulls_last("Total_Revenue"))
-    return product_revenue(wh).withColumn("Revenue_Rank_In_Category", F.rank().over(w).cast("int")).orderBy(
+    ranked = ranks_within(product_revenue(wh), "Category", "Total_Revenue", "Product_Name")
+    return ranked.select("Category", "Product_Name", "Total_Revenue", F.col("rank").alias("Revenue_Rank_In_Category")).orderBy(
         F.asc_nulls_first("Category"), "Revenue_Rank_In_Category", F.asc_nulls_first("Product_Name"))
 
 
 def product_rank_variants(wh: DataFrame) -> DataFrame:
-    w = Window.partitionBy("Category").orderBy(F.desc_nulls_last("Total_Revenue"))
-    wr = Window.partitionBy("Category").orderBy(F.desc_nulls_last("Total_Revenue"), F.asc_nulls_first("Product_Name"))
-    return product_revenue(wh).select(
-        "Category", "Product_Name", "Total_Revenue",
-        F.rank().over(w).cast("int").alias("Revenue_Rank_In_Category"),
-        F.dense_rank().over(w).cast("int").alias("Dense_Rank"),
-        F.row_number().over(wr).cast("int").alias("Row_Num"),
+    ranked = ranks_within(product_revenue(wh), "Category", "Total_Revenue", "Product_Name")
+    return ranked.select(
+        "Category", "Product_Name", "Total_Revenue", F.col("rank").alias("Revenue_Rank_In_Category"),
+        F.col("dense_rank").alias("Dense_Rank"), F.col("row_number").alias("Row_Num"),
     ).orderBy(F.asc_nulls_first("Category"), "Row_Num")
 
 

@@ -73,3 +73,38 @@ def customer_retention(master: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(followed), "Year", "left").select(
         "Customer_Segment", "Year", F.col("active").alias("Active_Customers"), F.col("new").alias("New_Customers"),
         retained.alias("Retained_Customers"), pct_of(retained, F.col("active")).cast("decimal(5,2)").alias("Retention_Pct"))
+
+
+def _neighbours(names: DataFrame, variant: str) -> DataFrame:
+    """One row per place ``i`` of each ``name`` and the 64-bit ``key`` of the ``variant`` of the name there."""
+    return names.select("name", F.expr("explode(sequence(1, char_length(name))) as i")).select(
+        "name", "i", F.expr(f"xxhash64({variant})").alias("key"))
+
+
+def similar_names(names: DataFrame) -> DataFrame:
+    """All pairs (``a``, ``b``), a < b, of distinct values of ``name`` that one typing error parts.
+
+    An error inserts, deletes or replaces a character, or swaps two neighbouring ones.  Names
+    are joined on what they have in common then: a name without one character is the other
+    name, or both are equal but for the character at one place.  So a join finds only pairs
+    that belong together, however many names are alike, and nothing else is compared.
+    """
+    names = names.where(F.col("name").isNotNull()).select("name").distinct()
+    whole = names.select(F.col("name").alias("other"), F.expr("xxhash64(name)").alias("key"))
+    without = "concat(substring(name, 1, i - 1), substring(name, i + 1))"
+    swapped = "concat(substring(name, 1, i - 1), substring(name, i + 1, 1), substring(name, i, 1), substring(name, i + 2))"
+    found = [_neighbours(names, variant).join(whole, "key").where(f"{variant} = other").select("name", "other") for variant in (without, swapped)]
+    gaps = _neighbours(names, f"i, {without}")
+    replaced = gaps.join(gaps.select("key", F.col("i").alias("j"), F.col("name").alias("other")), "key").where(
+        f"i = j and name < other and {without} = {without.replace('name', 'other')}")
+    pairs = found[0].unionByName(found[1]).unionByName(replaced.select("name", "other")).where("name != other")
+    return pairs.select(F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b")).distinct()
+
+
+def similar_customers(directory: DataFrame) -> DataFrame:
+    """Pairs of customers of ``directory`` (see ``customer_directory``) whose unified names one typing error parts."""
+    known = directory.select(customer_of("Customer_Name").alias("name"), F.struct("Customer_Name", "Total_Orders").alias("c"))
+    pairs = similar_names(known).join(known.select(F.col("name").alias("a"), F.col("c").alias("x")), "a").join(known.select(F.col("name").alias("b"), F.col("c").alias("y")), "b")
+    first, second = F.least("x", "y"), F.greatest("x", "y")  # by name, as no two customers share one
+    return pairs.select(first["Customer_Name"].alias("Customer_A"), second["Customer_Name"].alias("Customer_B"),
+                        first["Total_Orders"].alias("Orders_A"), second["Total_Orders"].alias("Orders_B"))

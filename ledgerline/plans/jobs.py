@@ -14,19 +14,21 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import analyses, approx, audits, cleaning, customers, defects, forecast, profiling, reports, trends
+from ledgerline.operators import analyses, approx, audits, cleaning, customers, defects, drivers, forecast, history, profiling, reports, rollup, trends
 from ledgerline.plans import master as M
 from ledgerline.plans.job import run_job
 from ledgerline.plans.store import materialized
 from ledgerline.schema import MASTER_SCHEMA
 from ledgerline.session import fresh_shared_path, shared_path
 from ledgerline.sinks import warehouse as W
-from ledgerline.sinks.csv_export import master_csv_lines
+from ledgerline.sinks.csv_export import master_csv_lines, written_lines, write_csv_lines
 from ledgerline.sinks.publish import publish_reports, publish_table
+from ledgerline.sinks.versions import read_version, replace_partitions
 from ledgerline.sinks.star_schema import publish_star_schema as write_star_schema
 from ledgerline.sources import csv_exports as CSV
 from ledgerline.sources import deliveries as D
 from ledgerline.sources import extracts as X
+from ledgerline.sources import header_repairs as H
 from ledgerline.sources.tables import read_table, spread
 
 
@@ -75,7 +77,10 @@ def union_extracts(spark, tables_dir):
 
 
 def quarantine_workbooks(spark, tables_dir):
-    return D.quarantine_workbooks(*_inputs(spark, tables_dir))
+    """Write the list of deliveries that are not read, with reasons, under the shared folder, and return it."""
+    listed, path = D.quarantine_workbooks(*_inputs(spark, tables_dir)), shared_path(spark, own_name("quarantine", tables_dir))
+    publish_table(listed, path)
+    return spark.read.schema(listed.schema).parquet(path)
 
 
 def restatement_changes(spark, tables_dir):
@@ -440,7 +445,7 @@ def load_warehouse(spark, tables_dir):
     """Load the warehouse table, write the lines it refuses beside it, and return its rows."""
     m, name = master(spark, tables_dir), own_name("warehouse", tables_dir)
     publish_table(W.rejected_lines(m), shared_path(spark, f"{name}_rejects"))
-    return W.load_table(W.load_warehouse_rows(m), name, fresh_shared_path(spark, name))
+    return W.load_table(W.load_warehouse_rows(m), shared_path(spark, name))
 
 
 def warehouse_rejects(spark, tables_dir):
@@ -449,10 +454,10 @@ def warehouse_rejects(spark, tables_dir):
 
 def refresh_years(spark, tables_dir):
     """Refresh a table holding ``consolidated_sales`` with the years delivered now, and return its rows."""
-    name = own_name("refreshed_warehouse", tables_dir)
-    W.load_table(read_table(spark, tables_dir, "consolidated_sales"), name, fresh_shared_path(spark, name))
+    table = shared_path(spark, own_name("refreshed_warehouse", tables_dir))
+    W.load_table(read_table(spark, tables_dir, "consolidated_sales"), table)
     supplied = D.accepted_workbooks(read_table(spark, tables_dir, "deliveries")).select("Year")
-    return W.refresh_table(warehouse(spark, tables_dir), supplied, name, fresh_shared_path(spark, name))
+    return W.refresh_table(warehouse(spark, tables_dir), supplied, table)
 
 
 def publish_star_schema(spark, tables_dir):
@@ -465,7 +470,10 @@ def verify_load(spark, tables_dir):
 
 
 def write_master_csv(spark, tables_dir):
-    return master_csv_lines(master(spark, tables_dir))
+    """Write the master as a CSV with a header, in ordered part files that are one file when joined, and return its lines."""
+    lines = written_lines(master_csv_lines(master(spark, tables_dir)))
+    write_csv_lines(lines, shared_path(spark, own_name("master_csv", tables_dir)))
+    return lines
 
 
 def read_master_csv(spark, tables_dir):
@@ -477,7 +485,10 @@ def csv_read_report(spark, tables_dir):
 
 
 def bulk_load_csv(spark, tables_dir):
-    return CSV.bulk_load_csv(spread(read_table(spark, tables_dir, "csv_exports")))
+    """Load the CSV exports as the whole content of a warehouse table, write how many lines were loaded and skipped beside it, and return its rows."""
+    exports, name = spread(read_table(spark, tables_dir, "csv_exports")), own_name("bulk_loaded_warehouse", tables_dir)
+    publish_table(CSV.csv_read_report(exports), shared_path(spark, f"{name}_report"))
+    return W.load_table(CSV.bulk_load_csv(exports), shared_path(spark, name))
 
 
 def publish_report_tables(spark, tables_dir):
@@ -490,9 +501,50 @@ def publish_report_tables(spark, tables_dir):
         "Top Products": reports.report_top_products(m),
         "Data Quality Log": quality_log(spark, tables_dir),
     }
-    return publish_reports(spark, trends.yoy_trend(m), parts, shared_path(spark, "published_reports"))
+    return publish_reports(spark, trends.yoy_trend(m), parts, shared_path(spark, own_name("published_reports", tables_dir)))
 
 
 def consolidate_sales_extracts(spark, tables_dir):
     """Run the whole job into the shared folder and report what was written."""
-    return run_job(spark, *_inputs(spark, tables_dir), shared_path(spark, "sales_job"))
+    return run_job(spark, *_inputs(spark, tables_dir), shared_path(spark, own_name("sales_job", tables_dir)))
+
+
+# --- history, repairs, rollup and drivers ---------------------------------------------------
+
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """A copy of ``rows`` in a new folder, for results that are read several times or have to stay as computed."""
+    rows.write.parquet(path := fresh_shared_path(rows.sparkSession, name))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def yoy_trend_history(spark, tables_dir):
+    """The yearly trend as it stood at the end of every day on which a yearly extract landed."""
+    return history.trend_history(*_inputs(spark, tables_dir), lambda rows: _written(rows, "history_lines"))
+
+
+def header_repairs(spark, tables_dir):
+    """How the headers of rejected workbooks may be meant, and what those would add."""
+    return H.header_repairs(*_inputs(spark, tables_dir))
+
+
+def kpi_rollup(spark, tables_dir):
+    """Store the rollup of the warehouse, and answer every grouping of its dimensions from it."""
+    rows, path = warehouse(spark, tables_dir), shared_path(spark, own_name("kpi_rollup", tables_dir))
+    stored = rollup.order_rollup(rows, _written(rollup.numbered_orders(rows), "order_numbers"))
+    replace_partitions(stored, path, "Year")
+    return rollup.all_groupings(read_version(spark, path, stored.schema))
+
+
+def similar_customers(spark, tables_dir):
+    """Customers whose names one typing error parts."""
+    return customers.similar_customers(_written(customer_directory(spark, tables_dir), "customers"))
+
+
+def growth_drivers(spark, tables_dir):
+    """What came from units, prices and the range of products in each category's yearly change."""
+    return drivers.growth_drivers(master(spark, tables_dir))
+
+
+def products_bought_together(spark, tables_dir):
+    """Pairs of products that are ordered together."""
+    return drivers.products_bought_together(master(spark, tables_dir))

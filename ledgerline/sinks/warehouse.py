@@ -1,8 +1,7 @@
 """The typed warehouse table: constraint checks, surrogate ids, load, refresh, verification.
 
-The table lies in Spark's catalog, partitioned by Year.  A load or refresh first writes its
-rows to a new folder and then points the table's years at them, so years that are not
-supplied are never rewritten and a run that fails while writing leaves the table as it was.
+The table is a folder partitioned by Year that changes in one step (see ``sinks.versions``): years
+that are not supplied are never rewritten, and a run that stops anywhere leaves it as it was.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.schema import WAREHOUSE_COLUMNS, WAREHOUSE_LENGTH_LIMITS, WAREHOUSE_SCHEMA
+from ledgerline.sinks.versions import read_version, replace_partitions
 
 # Rows per numbering task when assigning surrogate ids.
 BUCKET_ROWS = 1_000_000
@@ -82,48 +82,35 @@ def load_warehouse_rows(master: DataFrame) -> DataFrame:
 
 def write_warehouse(rows: DataFrame, path: str) -> None:
     """Write warehouse rows to ``path`` as Parquet partitioned by Year, replacing its content."""
-    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMA])
-    typed.write.mode("overwrite").partitionBy("Year").parquet(path)
+    _typed(rows).write.mode("overwrite").partitionBy("Year").parquet(path)
 
 
-def create_warehouse_table(spark: SparkSession, name: str, location: str) -> None:
-    """Create the typed warehouse table in the catalog if absent."""
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in WAREHOUSE_SCHEMA)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY (Year) LOCATION '{location}'")
+def warehouse_table(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """The typed warehouse table in ``folder``, empty if nothing was loaded yet; earlier versions stay readable."""
+    return read_version(spark, folder, WAREHOUSE_SCHEMA, version)
 
 
-def load_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
-    """Make ``rows`` the whole content of table ``name``, created if absent; ``folder`` is a new one for them."""
-    spark = rows.sparkSession
-    write_warehouse(rows, folder)
-    create_warehouse_table(spark, name, folder)
-    for held in spark.sql(f"SHOW PARTITIONS {name}").collect():  # one for each year
-        year = held[0].removeprefix("Year=")
-        spark.sql(f"ALTER TABLE {name} DROP PARTITION (Year={year if year.lstrip('-').isdigit() else 'null'})")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return spark.table(name).select(*WAREHOUSE_COLUMNS)
+def _typed(rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMA])
 
 
-def refresh_table(loaded: DataFrame, supplied_years: DataFrame, name: str, folder: str) -> DataFrame:
-    """Replace the supplied years of table ``name`` by ``loaded`` (see ``warehouse_rows``); other years stay, ids and files.
+def load_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Make ``rows`` the whole content of the table in ``folder``, created if absent."""
+    replace_partitions(_typed(rows), folder, "Year")
+    return warehouse_table(rows.sparkSession, folder)
+
+
+def refresh_table(loaded: DataFrame, supplied_years: DataFrame, folder: str) -> DataFrame:
+    """Replace the supplied years of the table in ``folder`` by ``loaded`` (see ``warehouse_rows``); other years stay, ids and files.
 
     A supplied year without rows disappears.  New rows get ids above every id in the table.
-    ``folder`` is a new one for them.
     """
     spark = loaded.sparkSession
     years = [r.Year for r in supplied_years.select("Year").distinct().collect()]  # bounded by the calendar
-    top = spark.table(name).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    top = warehouse_table(spark, folder).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     fresh = assign_surrogate_ids(loaded.where(F.col("Year").isin(years)), start=top + 1)
-    write_warehouse(fresh, folder)
-    filled = {r.Year for r in spark.read.schema(WAREHOUSE_SCHEMA).parquet(folder).select("Year").distinct().collect()}
-    for year in years:
-        if year in filled:
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (Year={year}) LOCATION '{folder}/Year={year}'")
-            spark.sql(f"ALTER TABLE {name} PARTITION (Year={year}) SET LOCATION '{folder}/Year={year}'")
-        else:
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (Year={year})")
-    return spark.table(name).select(*WAREHOUSE_COLUMNS)
+    replace_partitions(_typed(fresh), folder, "Year", years)
+    return warehouse_table(spark, folder)
 
 
 def verify_load(table: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from ledgerline.operators import approx, defects
 from ledgerline.plans import jobs
 from ledgerline.plans.master import clean_sales
 from ledgerline.schema import MASTER_COLUMNS
+from ledgerline.sinks import versions as V
 from ledgerline.sinks import warehouse as W
 from ledgerline.sinks.csv_export import master_csv_lines, write_master_csv
 from ledgerline.sources import csv_exports as CSV
@@ -141,24 +142,38 @@ def test_surrogate_ids_split_hot_dates(spark):
     assert sorted(ids) == list(range(1, 51))
 
 
-def test_load_replaces_and_refresh_keeps_other_years(spark, tmp_path):
+def test_load_replaces_and_refresh_keeps_other_years(spark, tmp_path, monkeypatch):
     held = lambda table: sorted((r.Year, r.Order_ID) for r in table.collect())
-    W.load_table(W.load_warehouse_rows(master_frame(spark, [{"Year": 2018}])), "refreshed", str(tmp_path / "a"))
+    folder = str(tmp_path / "table")
+    assert W.warehouse_table(spark, folder).count() == 0
+    W.load_table(W.load_warehouse_rows(master_frame(spark, [{"Year": 2018}])), folder)
     rows = W.load_warehouse_rows(master_frame(spark, [{"Year": 2019}, {"Year": 2020}, {"Year": 2021}]))
-    for folder in "bc":  # loading twice is loading once
-        old = W.load_table(rows, "refreshed", str(tmp_path / folder))
-        assert held(old) == [(2019, "ORD-1"), (2020, "ORD-1"), (2021, "ORD-1")]
+    before = [(2019, "ORD-1"), (2020, "ORD-1"), (2021, "ORD-1")]
+    for _ in range(2):  # loading twice is loading once
+        old = W.load_table(rows, folder)
+        assert held(old) == before
     ids = {r.Year: r.id for r in old.collect()}
     supplied = spark.createDataFrame([(2020,), (2021,), (2022,)], "Year int")
     loaded = W.warehouse_rows(master_frame(spark, [{"Year": 2020, "Order_ID": "new"}, {"Year": 2022, "Order_ID": "new"}]))
-    failing = loaded.withColumn("Region", F.raise_error(F.lit("made up for this test")).cast("string"))
-    with pytest.raises(Exception, match="made up for this test"):
-        W.refresh_table(failing, supplied, "refreshed", str(tmp_path / "d"))
-    assert held(spark.table("refreshed")) == [(2019, "ORD-1"), (2020, "ORD-1"), (2021, "ORD-1")]
-    new = W.refresh_table(loaded, supplied, "refreshed", str(tmp_path / "e"))
+    failing = loaded.withColumn("Region", F.when(F.col("Year") == 2022, F.raise_error(F.lit("made up for this test")).cast("string")))
+    with pytest.raises(Exception, match="made up for this test"):  # one year is written, the other fails
+        W.refresh_table(failing, supplied, folder)
+    assert held(W.warehouse_table(spark, folder)) == before
+    with monkeypatch.context() as m:  # the run stops after writing all years, before they are published
+        m.setattr(V, "publish_version", lambda *a: (_ for _ in ()).throw(InterruptedError))
+        with pytest.raises(InterruptedError):
+            W.refresh_table(loaded, supplied, folder)
+    assert held(W.warehouse_table(spark, folder)) == before
+    new = W.refresh_table(loaded, supplied, folder)
     assert held(new) == [(2019, "ORD-1"), (2020, "new"), (2022, "new")]
     now = {r.Year: r.id for r in new.collect()}
     assert now[2019] == ids[2019] and len(set(now.values())) == 3 and min(now[2020], now[2022]) > max(ids.values())
+    assert held(old) == held(W.warehouse_table(spark, folder, 3)) == before  # readers of an earlier version go on
+    with pytest.raises(V.TableChanged):
+        V.publish_version(spark, folder, [], after=3)
+    assert held(W.warehouse_table(spark, folder)) == held(new)
+    W.load_table(rows.limit(0), folder)
+    assert W.warehouse_table(spark, folder).count() == 0
 
 
 def test_defects_are_reproducible_and_bounded(spark, small):
