@@ -22,9 +22,10 @@ from ledgerline.schema import MASTER_SCHEMA
 from ledgerline.session import fresh_shared_path, shared_path
 from ledgerline.sinks import warehouse as W
 from ledgerline.sinks.csv_export import master_csv_lines, written_lines, write_csv_lines
+from ledgerline.sinks.lookup import publish_lookup_table as write_lookup_table
 from ledgerline.sinks.publish import publish_reports, publish_table
-from ledgerline.sinks.versions import read_version, replace_partitions
 from ledgerline.sinks.star_schema import publish_star_schema as write_star_schema
+from ledgerline.sinks.versions import read_version, replace_partitions
 from ledgerline.sources import csv_exports as CSV
 from ledgerline.sources import deliveries as D
 from ledgerline.sources import extracts as X
@@ -535,6 +536,11 @@ def kpi_rollup(spark, tables_dir):
     return rollup.all_groupings(read_version(spark, path, stored.schema))
 
 
+def publish_lookup_table(spark, tables_dir):
+    """Publish the warehouse for lookups by single values, and report how many files those open."""
+    return write_lookup_table(load_warehouse(spark, tables_dir), shared_path(spark, own_name("lookup_table", tables_dir)))
+
+
 def similar_customers(spark, tables_dir):
     """Customers whose names one typing error parts."""
     return customers.similar_customers(_written(customer_directory(spark, tables_dir), "customers"))
