@@ -37,6 +37,13 @@ INGEST_DECIMALS = {
     "Shipping_Cost": T.DecimalType(10, 2),
 }
 
+# A delivered workbook's line: its cells under the columns they were delivered for.
+EXTRACT_ROW_SCHEMA = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    *[T.StructField(c, T.StringType() if c in TEXT_COLUMNS else T.IntegerType() if c == "Quantity" else T.DoubleType()) for c in EXTRACT_COLUMNS],
+    *[T.StructField(c, T.StringType()) for c in OPTIONAL_HEADER_COLUMNS],
+])
+
 # Shipping cost after median imputation can end in half a cent.
 IMPUTED_SHIPPING_TYPE = T.DecimalType(11, 3)
 MASTER_MARGIN_TYPE = T.DecimalType(18, 2)

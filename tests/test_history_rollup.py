@@ -10,35 +10,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from helpers import master_frame
+from helpers import HEADER, lines_of, manifest, master_frame
 from ledgerline.operators import customers, drivers, history, rollup, trends
 from ledgerline.operators.ranking import ranks_within
 from ledgerline.plans import jobs
 from ledgerline.plans.master import clean_sales
 from ledgerline.sources.deliveries import accepted_workbooks
 from ledgerline.sources.header_repairs import header_repairs
-from ledgerline.sources.tables import read_table
-
-HEADER = ["Order_ID", "Order_Date", "Customer_Name", "Customer_Segment", "Region", "Country", "Category", "Sub_Category",
-          "Product_Name", "Quantity", "Unit_Price", "Discount", "Sales", "Profit", "Shipping_Cost", "Ship_Mode"]
-
-
-def manifest(spark, rows):
-    """Deliveries from (id, folder, file name, day and hour in 2020, header)."""
-    base = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
-    return spark.createDataFrame([(i, f, n, base + dt.timedelta(days=d, hours=h), header, 1) for i, f, n, d, h, header in rows],
-                                 "delivery_id long, folder string, file_name string, landed_at timestamp, header array<string>, file_bytes long")
-
-
-def lines_of(spark, small, ids):
-    """Lines of the workbooks in the test tables, dealt to the given deliveries, some to several."""
-    lines = read_table(spark, small, "extract_rows").where("Sales > 0").orderBy("Order_ID", "Product_Name").limit(400).toPandas()
-    parts = [lines.iloc[k * 40:k * 40 + 120].assign(delivery_id=i) for k, i in enumerate(ids)]
-    schema = read_table(spark, small, "extract_rows").schema
-    rows = [tuple(None if v != v else v for v in r) for p in parts for r in p[schema.names].itertuples(index=False)]
-    rows = [tuple(int(v) if isinstance(v, float) and f.dataType.typeName() in ("integer", "long") else v for v, f in zip(r, schema)) for r in rows]
-    return spark.createDataFrame(rows, schema)
-
 
 def test_history_equals_trends_of_what_had_landed(spark, small):
     d = manifest(spark, [
