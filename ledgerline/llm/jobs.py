@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,15 @@ from ledgerline.llm.tokens import tokenizer_file, tokenizer_json
 from ledgerline.session import fresh_shared_path
 from ledgerline.sources.tables import read_table, spread
 
-#: Session setting with the secret for pseudonyms; without it they can be told by anyone who has this code.
+#: Session setting with the secret for pseudonyms.
 PSEUDONYM_KEY = "spark.ledgerline.pseudonymKey"
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    return spark.conf.get(PSEUDONYM_KEY, "not secret").encode()[:64]
+    """The secret for pseudonyms; a session without one gets a random one, so its pseudonyms can't be linked with those of others."""
+    if not spark.conf.get(PSEUDONYM_KEY, None):
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY).encode()[:64]
 
 
 def texts(spark: SparkSession, tables: str) -> DataFrame:

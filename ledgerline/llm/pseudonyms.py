@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
-from math import prod
+from math import isqrt, prod
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,9 +24,9 @@ FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099,
 KINDS = {kind: re.compile(pattern, re.ASCII) for kind, pattern in {
     "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?:(?![\w-])|(?=[Tt]\d\d))",
+    "date": r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?:(?![\w-])|(?=[Tt]\d\d))",
     "national": r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])",
-    "phone": r"(?<![\w.])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15})(?![\w-])",
+    "phone": r"(?<![\w.])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15}|\+\d{1,3}(?:[ .-]\d{2,4}){2,4})(?![\w-])",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
 }.items()}
 ANY_KIND = re.compile("|".join(p.pattern for p in KINDS.values()), re.ASCII)
@@ -38,11 +38,16 @@ GROUPED = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1(?:\d{1,4}|\d{4}\1\d{3
 def permute(values: list[int], sizes: list[int], key: bytes, kind: str, back: bool = False) -> list[int]:
     """A keyed permutation of all lists whose i-th value lies in 0 to ``sizes[i] - 1``; ``back`` undoes it.
 
-    A Feistel network over the two halves of the list, each read as one number.
+    A Feistel network over the two halves of the list, each read as one number.  A single value is
+    cut into two digits of a square that holds all values, and moved on until it is one of them.
     """
     if len(values) == 1:
-        sizes, values = [1, *sizes], [0, *values]
-        return permute(values, sizes, key, kind, back)[1:]
+        side, value = isqrt(sizes[0] - 1) + 1, values[0]
+        while True:
+            high, low = permute([*divmod(value, side)], [side, side], key, kind, back)
+            value = high * side + low
+            if value < sizes[0]:
+                return [value]
     middle = len(values) // 2
     moduli = [prod(sizes[:middle]), prod(sizes[middle:])]
     halves = [0, 0]
@@ -118,7 +123,7 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
         return ".".join(map(str, permute(parts, [256] * 4, key, kind, back))) if max(parts) < 256 else None
     if kind == "date":
         parts, sign = re.split(r"[-/.]", text), re.search(r"[-/.]", text)[0]
-        for order in {"-": [(0, 1, 2)], "/": [(2, 0, 1), (2, 1, 0)], ".": [(2, 1, 0), (2, 0, 1)]}[sign]:
+        for order in [(0, 1, 2)] if len(parts[0]) == 4 else {"-": [(0, 1, 2)], "/": [(2, 0, 1), (2, 1, 0)], ".": [(2, 1, 0), (2, 0, 1)]}[sign]:
             try:
                 date = datetime.date(*(int(parts[i]) for i in order))
             except ValueError:

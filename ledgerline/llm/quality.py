@@ -9,13 +9,12 @@ documents, which also calibrates the result, and all documents are scored.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import string
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 ROUNDS = 2
 #: A view labels a document for the other one beyond these probabilities of being good.
@@ -26,26 +25,21 @@ CATEGORIES = 32
 PARTS = 4
 KEPT_FROM = 0.5
 
-UPPER, DIGIT, SPACE = (np.isin(np.arange(256), list(b)) for b in (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r\n"))
-PLAIN_SIGN = np.isin(np.arange(256), list(b".,;:'\"-()?"))
-ODD_SIGN = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)]) & ~PLAIN_SIGN
-
-
-def content(text: str | None) -> list[float]:
-    """What the content view sees: shares of odd signs, capitals, digits and repeated words, word length, and whether there is any text."""
-    raw = (text or "").encode("utf-8", "replace")
-    words = raw.split()
-    if not words:
-        return [0.0] * 7 + [1.0]
-    n = np.bincount(np.frombuffer(raw, np.uint8), minlength=256) / len(raw)
-    fresh = len(set(words)) / min(len(words), 4000)  # long texts repeat their common words anyway
-    return [float(x) for x in (min(1, 10 * n[ODD_SIGN].sum()), min(1, 5 * n[UPPER].sum()), min(1, 5 * n[DIGIT].sum()), n[PLAIN_SIGN].sum() * 5,
-                               1 - min(1, fresh), max(0, 0.4 - fresh) * 5, min(3, len(raw) / len(words) / 10), 0)]
+UPPER, DIGIT, PLAIN_SIGN = string.ascii_uppercase, string.digits, ".,;:'\"-()?"
+ODD_SIGN = "".join(c for c in string.punctuation if c not in PLAIN_SIGN)
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def content_features(text: pd.Series) -> pd.Series:
-    return pd.Series([content(t) for t in text], dtype=object)
+def content_features() -> Column:
+    """What the content view sees of ``text``: shares of odd signs, capitals, digits and repeated words, word length, and whether there is any text."""
+    size = F.length("text")
+    share = lambda signs: 1 - F.length(F.translate("text", signs, "")) / size
+    words = F.filter(F.split("text", r"[ \t\r\n]+"), lambda w: w != "")
+    counted = F.transform(F.array(words), lambda w: F.struct(F.size(w).alias("n"), (F.size(F.array_distinct(w)) / F.least(F.size(w), F.lit(4000))).alias("fresh")))  # long texts repeat their common words anyway
+    at_most = lambda most, value: F.least(F.lit(float(most)), value)
+    seen = F.transform(counted, lambda w: F.array(
+        at_most(1, 10 * share(ODD_SIGN)), at_most(1, 5 * share(UPPER)), at_most(1, 5 * share(DIGIT)), 5 * share(PLAIN_SIGN),
+        1 - at_most(1, w["fresh"]), F.greatest(F.lit(0.0), 0.4 - w["fresh"]) * 5, at_most(3, size / w["n"] / 10), F.lit(0.0)))
+    return F.when(F.regexp_like("text", F.lit(r"[^ \t\r\n]")), F.get(seen, F.lit(0))).otherwise(F.array(*[F.lit(x) for x in [0.0] * 7 + [1.0]]))
 
 
 def page_features(docs: DataFrame) -> Column:
@@ -75,23 +69,30 @@ def fit(rows: DataFrame, features: str) -> tuple[list[float], float]:
     return [float(w) for w in model.coefficients], float(model.intercept)
 
 
+def with_both_kinds(some: DataFrame, all_rows: DataFrame) -> DataFrame:
+    """``some`` of the labelled rows if good and bad ones are among them, else all."""
+    least, most = some.agg(F.min("good"), F.max("good")).first()
+    return some if least != most else all_rows
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``quality_score``, the probability from 0 to 1 that a document is good.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 or 0); null labels are left out, a document
     labelled both ways is good.  All rows and columns of ``docs`` stay (one named
     ``quality_score`` is replaced).  Null and empty texts are scored as such.  Without labels of
-    both kinds every document gets the share of good ones, or 1 if there are no labels.
+    both kinds every document gets the share of good ones, or 1 if there are no labels; with too
+    few to calibrate on labels of their own, the same ones serve for both.
     """
     docs = docs.drop("quality_score").withColumn("text", F.col("text").cast("string"))
-    both = [content_features("text").alias("_content"), page_features(docs).alias("_page")]
+    both = [content_features().alias("_content"), page_features(docs).alias("_page")]
     known = labels.where("quality is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("quality").cast("int")).alias("good"))
     rows = docs.select(F.col("doc_id").cast("long"), *both).join(known, "doc_id", "left").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).drop("doc_id").checkpoint()
     gold = rows.where("good is not null")
     share = gold.agg(F.avg("good")).first()[0]
     if share in (None, 0, 1):
         return docs.withColumn("quality_score", F.lit(1.0 if share is None else float(share)))
-    learned, unlabelled = gold.where("part > 0"), rows.where("good is null")
+    learned, unlabelled = with_both_kinds(gold.where("part > 0"), gold), rows.where("good is null")
     views = {"_content": fit(learned, "_content"), "_page": fit(learned, "_page")}
     for _ in range(ROUNDS):
         taught = {}
@@ -101,6 +102,6 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             taught[own] = fit(learned.unionByName(unlabelled.withColumn("good", sure).where("good is not null")), own)
         views = taught
     odds = F.array(*(evidence(name, weights) for name, weights in views.items()))
-    weighed = fit(gold.where("part = 0").withColumn("_views", odds), "_views")
+    weighed = fit(with_both_kinds(gold.where("part = 0"), gold).withColumn("_views", odds), "_views")
     return (docs.select("*", *both).withColumn("_views", odds).withColumn("quality_score", probability(evidence("_views", weighed)))
             .drop("_content", "_page", "_views"))
