@@ -9,6 +9,7 @@ documents, which also calibrates the result, and all documents are scored.
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.ml.classification import LogisticRegression
@@ -32,7 +33,7 @@ ODD_SIGN = "".join(c for c in string.punctuation if c not in PLAIN_SIGN)
 def content_features() -> Column:
     """What the content view sees of ``text``: shares of odd signs, capitals, digits and repeated words, word length, and whether there is any text."""
     size = F.length("text")
-    share = lambda signs: 1 - F.length(F.translate("text", signs, "")) / size
+    share = lambda signs: F.length(F.regexp_replace("text", f"[^{re.escape(signs)}]+", "")) / size
     words = F.filter(F.split("text", r"[ \t\r\n]+"), lambda w: w != "")
     counted = F.transform(F.array(words), lambda w: F.struct(F.size(w).alias("n"), (F.size(F.array_distinct(w)) / F.least(F.size(w), F.lit(4000))).alias("fresh")))  # long texts repeat their common words anyway
     at_most = lambda most, value: F.least(F.lit(float(most)), value)
