@@ -11,7 +11,6 @@ from __future__ import annotations
 import functools
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,16 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tokens import LONGEST_REMEMBERED, space_led_words
 from ledgerline.session import fresh_shared_path
 
 RESULT_DDL = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, pair_links array<int>"
 ARROW_TYPES = [pa.int64()] * 5 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-#: How byte-level tokenizers cut a text before they merge bytes, and words on which all libraries agree how to.
+#: How byte-level tokenizers cut a text before they merge bytes, and texts on which all libraries agree how to.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LATIN = re.compile("[!-~\u00C0-\u017F]+")
-#: Words that a worker remembers, the first ones it meets, in some 100 MB; others are encoded each time.
-REMEMBERED_WORDS = 300_000
+PLAIN, LONG_WORD = re.compile("[ -~\n\t\u00C0-\u017F]*"), 1000
 #: Documents whose results a worker holds at a time.
 ROWS = 500
 #: At most so many of the most frequent pairs are broadcast; the others are joined by a shuffle.
@@ -45,12 +41,12 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class TwoTokenizers(dict):
+class TwoTokenizers:
     """Encodes texts, each led by a blank, with a byte-level and a piece tokenizer.
 
-    The mapping remembers ``word -> ids of both``, as unsigned 32-bit numbers; neither tokenizer joins anything across the blank before a word.  None
-    stands for words of which a tokenizer loses bytes.  Plain Latin words are encoded by tiktoken
-    from the same vocabulary, which gives the same ids in a quarter of the time.
+    Plain Latin texts are encoded by tiktoken from the same byte-level vocabulary, which gives the
+    same ids in a fifth of the time; others, on whose white space and letters the libraries may
+    differ, and very long words by the tokenizer itself.
     """
 
     def __init__(self, byte_level_json: str, piece_model: bytes):
@@ -58,7 +54,6 @@ class TwoTokenizers(dict):
         from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_str(byte_level_json)
         self.a.encode_special_tokens = True  # in a text their strings are plain text
@@ -66,32 +61,22 @@ class TwoTokenizers(dict):
         self.a_bytes = {i: bytes(alphabet[c] for c in token) for token, i in self.a.get_vocab().items() if alphabet.keys() >= set(token) and not token.startswith("<|")}
         self.a_ranks = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks={token: i for i, token in self.a_bytes.items()}, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=piece_model)
-        self.pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = dict(enumerate(bytes.fromhex(p[3:5]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in self.pieces))
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.b_bytes = dict(enumerate(bytes.fromhex(p[3:5]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces))
         self.lengths = [np.array([len(known.get(i, b"")) for i in range(max(known) + 1)]) for known in (self.a_bytes, self.b_bytes)]
 
-    def __missing__(self, word: str):
-        b = self.b.encode(word)
-        if LATIN.fullmatch(word):
-            a = self.a_ranks.encode_ordinary(" " + word)
-            kept = "".join([self.pieces[i] for i in b]) == "▁" + word
-        else:
-            a = self.a.encode(" " + word, add_special_tokens=False).ids
-            kept = all(b"".join([known[i] for i in ids]) == f" {word}".encode() for ids, known in ((a, self.a_bytes), (b, self.b_bytes)))
-        tokens = (array("I", a).tobytes(), array("I", b).tobytes()) if kept else None
-        if len(word) <= LONGEST_REMEMBERED and len(self) < REMEMBERED_WORDS:
-            self[word] = tokens
-        return tokens
-
     def encode(self, text: str | None) -> tuple[list[int], list[int], list[int], list[int]] | None:
         """Ids and byte ends of both tokenizers; None without text or if either loses some of its bytes."""
-        words = text and [self[w] for w in space_led_words(text)]
-        if not words or None in words:
+        if not text:
             return None
-        found = []
-        for side, lengths in enumerate(self.lengths):
-            ids = np.frombuffer(b"".join([w[side] for w in words]), np.uint32)
-            found += [ids.tolist(), np.cumsum(lengths[ids]).tolist()]
+        led = " " + text
+        plain = PLAIN.fullmatch(text) and max(map(len, text.split(" "))) < LONG_WORD
+        a = self.a_ranks.encode_ordinary(led) if plain else self.a.encode(led, add_special_tokens=False).ids
+        b, whole, found = self.b.encode(text), led.encode(), []
+        for ids, known, lengths in ((a, self.a_bytes, self.lengths[0]), (b, self.b_bytes, self.lengths[1])):
+            if b"".join([known[i] for i in ids]) != whole:
+                return None
+            found += [ids, np.cumsum(lengths[ids]).tolist()]
         return tuple(found)
 
 

@@ -130,7 +130,8 @@ def test_words_give_the_tokenizers_own_ids(models):
     plain, special = Tokenizer.from_str(models[0]), Tokenizer.from_str(models[0])
     plain.encode_special_tokens = True
     both = alignment.TwoTokenizers(*models)
-    for text in random_texts(5000):
+    latin = random.Random(2)
+    for text in [*random_texts(5000), *("".join(latin.choices(["ab", "é", "ing", "'s", "'re", " ", "  ", "\n", "\t", "7", ".,", "×", "<|endoftext|>"], k=12)) for _ in range(3000)), "ab" * 3000]:
         ids, _, pieces, _ = both.encode(text)
         assert ids == plain.encode(" " + text, add_special_tokens=False).ids and pieces == both.b.encode(text)
         assert memoryview(encoder(models[0]).encode(text)).cast("I").tolist() == special.encode(text, add_special_tokens=False).ids
