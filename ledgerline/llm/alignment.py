@@ -11,7 +11,6 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,9 +62,10 @@ class TwoTokenizers:
         self.b = SentencePieceProcessor(model_proto=piece_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = dict(enumerate(bytes.fromhex(p[3:5]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces))
-        self.lengths = [np.array([len(known.get(i, b"")) for i in range(max(known) + 1)]) for known in (self.a_bytes, self.b_bytes)]
+        self.tables = [[known.get(i, b"") for i in range(max(known) + 1)] for known in (self.a_bytes, self.b_bytes)]
+        self.lengths = [np.array(list(map(len, table))) for table in self.tables]
 
-    def encode(self, text: str | None) -> tuple[list[int], list[int], list[int], list[int]] | None:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and byte ends of both tokenizers; None without text or if either loses some of its bytes."""
         if not text:
             return None
@@ -73,10 +73,11 @@ class TwoTokenizers:
         plain = PLAIN.fullmatch(text) and max(map(len, text.split(" "))) < LONG_WORD
         a = self.a_ranks.encode_ordinary(led) if plain else self.a.encode(led, add_special_tokens=False).ids
         b, whole, found = self.b.encode(text), led.encode(), []
-        for ids, known, lengths in ((a, self.a_bytes, self.lengths[0]), (b, self.b_bytes, self.lengths[1])):
-            if b"".join([known[i] for i in ids]) != whole:
+        for ids, table, lengths in zip((a, b), self.tables, self.lengths, strict=True):
+            if b"".join(map(table.__getitem__, ids)) != whole:
                 return None
-            found += [ids, np.cumsum(lengths[ids]).tolist()]
+            ids = np.array(ids, np.int64)
+            found += [ids, np.cumsum(lengths[ids])]
         return tuple(found)
 
 
@@ -99,53 +100,56 @@ def agreeing(a: list[int], b: list[int], i: int, j: int) -> int:
     return known
 
 
-def align(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Group two lists of byte ends with the same last end.
-
-    Yields (i, j, m, n): a group of the ``m`` tokens from ``a[i]`` and the ``n`` from ``b[j]`` on;
-    or, as (i, j, count, 0), a stretch of so many groups of one token each.
-    """
+def align(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Link two lists of byte ends with the same last end: the indexes, in order, of tokens that share bytes."""
     i = j = 0
+    runs: list[int] = []  # (i, j, n): n links in a row from ``a[i]`` and ``b[j]`` on
     while i < len(a):
-        if a[i] == b[j]:
+        if a[i] == b[j]:  # a stretch of groups of one token each
             n = agreeing(a, b, i, j)
-            yield i, j, n, 0
+            runs += i, j, n
             i, j = i + n, j + n
             continue
-        first_a, first_b = i, j
-        while a[i] != b[j]:
-            if a[i] < b[j]:
-                i += 1
-            else:
-                j += 1
-        i, j = i + 1, j + 1
-        yield first_a, first_b, i - first_a, j - first_b
+        over = 1
+        while over:  # an irregular group, up to the next end of both
+            runs += i, j, 1
+            over = a[i] - b[j]
+            i += over <= 0
+            j += over >= 0
+    first_a, first_b, n = np.array(runs).reshape(-1, 3).T
+    at = np.arange(n.sum())
+    before = np.cumsum(n) - n
+    return np.repeat(first_a - before, n) + at, np.repeat(first_b - before, n) + at
 
 
-def aligned(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple[int, str, list[int], list[int]]:
-    """Number of groups; the groups as text; and the ids of both sides of every link, a pair of tokens that share bytes.
+def groups_text(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> bytes:
+    """The ids by group: commas part the ids of one side, ``|`` the sides and ``;`` the groups.
 
-    In the text, commas part the ids of one side, ``|`` the sides and ``;`` the groups.
+    ``last_a`` and ``last_b`` are the indexes of the last token of each group.
     """
-    a_text, b_text = list(map(str, a)), list(map(str, b))
-    count, parts, linked_a, linked_b = 0, [], [], []
-    for i, j, m, n in align(a_ends, b_ends):
-        if not n:
-            count += m
-            parts += map("|".join, zip(a_text[i:i + m], b_text[j:j + m], strict=True))
-            linked_a += a[i:i + m]
-            linked_b += b[j:j + m]
-            continue
-        count += 1
-        parts.append(",".join(a_text[i:i + m]) + "|" + ",".join(b_text[j:j + n]))
-        last = i + m
-        while i < last:
-            linked_a.append(a[i])
-            linked_b.append(b[j])
-            over = a_ends[i] - b_ends[j]
-            i += over <= 0
-            j += over >= 0
-    return count, ";".join(parts), linked_a, linked_b
+    ids, signs = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+    before_a = np.repeat(np.append(0, last_b[:-1] + 1), np.diff(last_a, prepend=-1))  # ids of b in earlier groups
+    before_b = np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
+    ids[np.arange(len(a)) + before_a], ids[np.arange(len(b)) + before_b] = a, b
+    signs[last_a + before_a[last_a]], signs[last_b + before_b[last_b]] = ord("|"), ord(";")
+    digits = decimals(1 << int(ids.max()).bit_length())[ids]
+    digits[:, -1] = signs
+    return digits[digits > 0].tobytes()[:-1]
+
+
+@functools.lru_cache(maxsize=32)
+def decimals(n: int) -> np.ndarray:
+    """The numbers below ``n`` as rows of ASCII digits, filled up with zero bytes, of which there is at least one."""
+    width = len(str(n)) + 1
+    return np.arange(n).astype(f"S{width}").view(np.uint8).reshape(n, width)
+
+
+def aligned(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> tuple[int, bytes, np.ndarray]:
+    """Number of groups, the groups as text (see ``groups_text``), and ``id_a << 32 | id_b`` of every link, a pair of tokens that share bytes."""
+    linked_a, linked_b = align(a_ends.tolist(), b_ends.tolist())
+    closing = a_ends[linked_a] == b_ends[linked_b]
+    text = groups_text(a, b, linked_a[closing], linked_b[closing])
+    return int(closing.sum()), text, a[linked_a] << 32 | b[linked_b]
 
 
 def align_tokens(docs: DataFrame, byte_level_json: str, piece_model: bytes) -> DataFrame:
@@ -168,9 +172,9 @@ def align_tokens(docs: DataFrame, byte_level_json: str, piece_model: bytes) -> D
             if tokens is None:
                 yield 0, 0, 0, 0, "", [], []
                 continue
-            n_groups, groups, linked_a, linked_b = aligned(*tokens)
-            pairs, links = np.unique(np.array(linked_a, np.int64) << 32 | np.array(linked_b, np.int64), return_counts=True)
-            yield len(tokens[0]), len(tokens[2]), n_groups, len(linked_a), groups, pairs, links
+            n_groups, groups, linked = aligned(*tokens)
+            pairs, links = np.unique(linked, return_counts=True)
+            yield len(tokens[0]), len(tokens[2]), n_groups, len(linked), groups, pairs, links
 
     def encode(batches):
         for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):

@@ -132,7 +132,7 @@ def test_words_give_the_tokenizers_own_ids(models):
     both = alignment.TwoTokenizers(*models)
     latin = random.Random(2)
     for text in [*random_texts(5000), *("".join(latin.choices(["ab", "é", "ing", "'s", "'re", " ", "  ", "\n", "\t", "7", ".,", "×", "<|endoftext|>"], k=12)) for _ in range(3000)), "ab" * 3000]:
-        ids, _, pieces, _ = both.encode(text)
+        ids, _, pieces, _ = (found.tolist() for found in both.encode(text))
         assert ids == plain.encode(" " + text, add_special_tokens=False).ids and pieces == both.b.encode(text)
         assert memoryview(encoder(models[0]).encode(text)).cast("I").tolist() == special.encode(text, add_special_tokens=False).ids
 
@@ -145,7 +145,7 @@ def test_alignment_equals_byte_by_byte_comparison(spark, models):
         if not text or "▁" in text:  # the piece tokenizer turns that sign into a blank
             want[i] = (0, 0, 0, 0, "")
             continue
-        a, a_ends, b, b_ends = both.encode(text)
+        a, a_ends, b, b_ends = (found.tolist() for found in both.encode(text))
         own_a, own_b = ([k for k, (x, y) in enumerate(zip([0, *ends], ends)) for _ in range(y - x)] for ends in (a_ends, b_ends))
         pairs = sorted(set(zip(own_a, own_b, strict=True)))
         links[i] = [(a[x], b[y]) for x, y in pairs]
