@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import analyses, approx, audits, cleaning, customers, defects, drivers, forecast, history, profiling, reports, rollup, trends
 from ledgerline.plans import master as M
 from ledgerline.plans.job import run_job
-from ledgerline.plans.store import materialized
+from ledgerline.plans.store import inputs_key, materialized
 from ledgerline.schema import MASTER_SCHEMA
 from ledgerline.session import fresh_shared_path, shared_path
 from ledgerline.sinks import warehouse as W
@@ -38,14 +38,17 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables_dir, "deliveries"), spread(read_table(spark, tables_dir, "extract_rows"))
 
 
+def _input_files(tables_dir: str) -> list[str]:
+    return [f"{tables_dir.rstrip('/')}/{t}.parquet" for t in ("deliveries", "extract_rows")]
+
+
 def _run(spark: SparkSession, tables_dir: str) -> M.CleaningRun:
     return M.cleaning_run(*_inputs(spark, tables_dir))
 
 
 def master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned master, materialised once per input snapshot (see ``plans.store``)."""
-    inputs = [f"{tables_dir.rstrip('/')}/{t}.parquet" for t in ("deliveries", "extract_rows")]
-    return materialized(spark, "master", inputs, lambda: _run(spark, tables_dir).master, MASTER_SCHEMA)
+    return materialized(spark, "master", _input_files(tables_dir), lambda: _run(spark, tables_dir).master, MASTER_SCHEMA)
 
 
 def warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -506,8 +509,8 @@ def publish_report_tables(spark, tables_dir):
 
 
 def consolidate_sales_extracts(spark, tables_dir):
-    """Run the whole job into the shared folder and report what was written."""
-    return run_job(spark, *_inputs(spark, tables_dir), shared_path(spark, own_name("sales_job", tables_dir)))
+    """Run the whole job into the shared folder, or the rest of a stopped run over the same files, and report what was written."""
+    return run_job(spark, *_inputs(spark, tables_dir), shared_path(spark, own_name("sales_job", tables_dir)), inputs_key(spark, _input_files(tables_dir)))
 
 
 # --- history, repairs, rollup and drivers ---------------------------------------------------

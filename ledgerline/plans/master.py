@@ -43,15 +43,24 @@ class CleaningRun:
     def master(self) -> DataFrame:
         return self.flagged.select(*MASTER_COLUMNS)
 
-    def written(self, path: str) -> CleaningRun:
-        """The same run with its deduplicated lines and statistics written below ``path``, so that later uses don't clean again."""
+    def write_lines(self, path: str) -> None:
+        """Write the deduplicated lines and the statistics below ``path``, replacing earlier ones."""
+        for name in ("distinct", "stats"):
+            getattr(self, name).write.mode("overwrite").parquet(f"{path}/{name}")
+
+    def reading(self, path: str) -> CleaningRun:
+        """The same run with what ``write_lines`` wrote below ``path``, so that later uses don't clean again."""
         kept = {}
         for name in ("distinct", "stats"):
             frame = getattr(self, name)
-            frame.write.mode("overwrite").parquet(f"{path}/{name}")
             kept[name] = frame.sparkSession.read.schema(frame.schema).parquet(f"{path}/{name}")
         return replace(self, **kept, flagged=enriched(kept["distinct"]))
 
+    def written(self, path: str) -> CleaningRun:
+        """Write the lines and go on from what was written."""
+        self.write_lines(path)
+        return self.reading(path)
+
     def quality_log(self) -> DataFrame:
         """Per-workbook audit counters, every accepted workbook included."""
         valid = C.valid_sales(F.col("Sales"))

@@ -38,12 +38,17 @@ def snapshot_digest(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1(repr(tuple(files.agg(F.count("*"), F.sum(each)).first())).encode()).hexdigest()[:20]
 
 
+def inputs_key(spark: SparkSession, paths: list[str]) -> str:
+    """A name for what the library in its present state makes of the files under ``paths``."""
+    return f"{code_digest()}-{snapshot_digest(spark, paths)}"
+
+
 def materialized(spark: SparkSession, name: str, inputs: list[str], build, schema: StructType) -> DataFrame:
     """Read table ``name`` (of ``schema``, partitioned by Year) for this input snapshot.
 
     It is built and written first if absent; an empty table reads back empty, not unreadable.
     """
-    folder = shared_path(spark, "materialized", name, f"{code_digest()}-{snapshot_digest(spark, inputs)}")
+    folder = shared_path(spark, "materialized", name, inputs_key(spark, inputs))
     # Each build has a folder of its own, so sessions that build at the same time don't disturb one another.
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
     finished = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
