@@ -28,8 +28,8 @@ from ledgerline.session import fresh_shared_path
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 PLAN_SCHEMA = "plan_length long, first long, n long, first_sequence long, offset long"
-#: Groups of large lengths, and the part of a sequence above which a length is large.
-GROUPS, SMALL_PART = 64, 4
+#: Ways of grouping that are tried: the number of groups, and the part of a sequence above which a length is large.
+GROUPINGS = (64, 4), (128, 3)
 #: Pieces of one length are numbered in buckets of about this many.
 BUCKET_ROWS = 250_000
 
@@ -96,11 +96,17 @@ def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list
 
 
 def packing_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
-    """Where to put ``histogram[length]`` pieces of each length, as runs.
+    """Where to put ``histogram[length]`` pieces of each length, as runs, by the grouping that needs the fewest sequences.
 
     A run (length, first, n, first_sequence, offset) puts the pieces number ``first`` to
     ``first + n - 1`` of that length into consecutive sequences, each at ``offset``.
     """
+    plans = [grouped_plan(histogram, capacity, *grouping) for grouping in GROUPINGS]
+    return min(plans, key=lambda plan: max((first + n for _, _, n, first, _ in plan), default=0))
+
+
+def grouped_plan(histogram: dict[int, int], capacity: int, n_groups: int, small_part: int) -> list[tuple[int, int, int, int, int]]:
+    """The plan with ``n_groups`` groups of the lengths above ``capacity // small_part``; see ``packing_plan``."""
     left = {length: n for length, n in histogram.items() if n}
     placed: dict[int, int] = defaultdict(int)
     plan: list[tuple[int, int, int, int, int]] = []
@@ -115,10 +121,10 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, in
     if full := left.get(capacity):
         put(capacity, full, 0, 0)
         sequences = full
-    large = sorted(length for length in left if capacity // SMALL_PART < length < capacity)
+    large = sorted(length for length in left if capacity // small_part < length < capacity)
     if large:
         ends = np.cumsum([left[length] for length in large], dtype=object)
-        share = -(-int(ends[-1]) // GROUPS)
+        share = -(-int(ends[-1]) // n_groups)
         groups: list[list[list[int]]] = []  # runs [length, n] by group, the largest lengths last
         for length, end in zip(large, ends, strict=True):
             at = int(end) - left[length]

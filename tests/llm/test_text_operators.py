@@ -72,7 +72,7 @@ def test_packing_needs_few_sequences(lengths):
         best_fit += room is None
         free[room or 1024] -= room is not None
         free[(room or 1024) - n] += 1
-    assert len({q for _, _, n, first, _ in plan for q in range(first, first + n)}) <= 1.02 * best_fit + 1
+    assert len({q for _, _, n, first, _ in plan for q in range(first, first + n)}) <= 1.01 * best_fit + 1
 
 
 def test_token_totals(spark, odd_texts, tokenizer):
