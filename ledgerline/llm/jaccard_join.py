@@ -6,7 +6,7 @@ similarity of at least 0.75, a distance of at most 0.25.  Regions around pivots
 * The pivots are sets of a single shingle.  (Whole documents are poor first pivots: nearly all
   pairs share nothing, so nearly every document is at distance 1 from each of them.)  A document's
   nearest pivots are those of its own shingles, equally near; a fixed order of all shingles, common ones
-  last, settles the tie.
+  last, settles the tie.  How common a shingle is, is counted over all texts.
 * A document at the boundary is copied to further regions.  By the triangle inequality a partner
   lacks at most a quarter of its shingles, so they meet in a region among the first quarter, plus one.
 * Inside a region documents are again tied to one another only where they share enough regions; those that
@@ -31,8 +31,12 @@ from ledgerline.llm.components import connected
 from ledgerline.session import fresh_shared_path
 
 SHINGLE_WORDS, PERCENT = 5, 75
-#: Common shingles are told from about this many documents.  They only order the pivots; any order gives the same links.
-ORDER_DOCUMENTS, COMMON_FROM = 10_000, 3
+#: Shingles of at least so many texts count as common; of more than so many, the most common ones.  They only order the pivots; any order gives the same links.
+COMMON_FROM, COMMON_SHINGLES = 3, 1_000_000
+#: Shingles are counted by their first 44 bits: 12 name one of the groups that are counted by themselves, 32 the shingle in it.
+GROUP_BITS, NAME_BITS, UNNAMED = np.uint64(12), np.uint64(32), np.uint64(20)
+#: So many shingles are gathered before they are sent on.
+GATHERED = 2_000_000
 #: Documents in a region that is joined directly, and in a block of a larger one.
 SMALL_REGION, BLOCK = 256, 4000
 #: Up to so many comparisons are sent to the texts; beyond, texts are shuffled to them.
@@ -66,26 +70,58 @@ def set_id(found: np.ndarray) -> int:
 def window(found: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The pivots in whose regions a set has to be: the first of its shingles, rare ones before common ones."""
     if len(common):
-        at = np.minimum(np.searchsorted(common, found), len(common) - 1)
-        rank = np.where(common[at] == found, counts[at], 0)
+        names = found >> UNNAMED
+        at = np.minimum(np.searchsorted(common, names), len(common) - 1)
+        rank = np.where(common[at] == names, counts[at], 0)
         found = found[np.argsort(rank, kind="stable")]
     return found[: len(found) - -(-PERCENT * len(found) // 100) + 1]
 
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles found in several of about ``ORDER_DOCUMENTS`` documents, sorted, and their counts."""
-    part = max(1, docs.count() // ORDER_DOCUMENTS)
+def shingle_counts(docs: DataFrame) -> DataFrame:
+    """The names of all shingles that at least ``COMMON_FROM`` texts have, and how many have them; a task counts copies once."""
+
+    def send(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        names = np.sort(np.concatenate(gathered)) >> UNNAMED
+        groups, starts = np.unique(names >> NAME_BITS, return_index=True)
+        parts = [part.astype(np.uint32).tobytes() for part in np.split(names, starts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(groups.astype(np.int32)), pa.array(parts, pa.binary())], names=["group", "names"])
 
     def find(batches):
+        told: set[int] = set()
+        gathered: list[np.ndarray] = []
+        many = 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array(shingles(text).view(np.int64))], names=["shingle"])
+                found = shingles(text)
+                if len(found) and (own := set_id(found)) not in told:
+                    told.add(own)
+                    gathered.append(found)
+                    many += len(found)
+                    if many >= GATHERED:
+                        yield send(gathered)
+                        gathered, many = [], 0
+        if gathered:
+            yield send(gathered)
 
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(part)) == 0).select("text")
-    rows = sample.mapInArrow(find, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_FROM).toPandas()
-    values = rows["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(values)
-    return values[order], rows["count"].to_numpy(np.int64)[order]
+    def count(group: pa.Table) -> pa.Table:
+        names, counts = np.unique(np.frombuffer(b"".join(group["names"].to_pylist()), np.uint32), return_counts=True)
+        often = counts >= COMMON_FROM
+        first = np.uint64(group["group"][0].as_py()) << NAME_BITS
+        return pa.table({"name": (names[often] | first).astype(np.int64), "texts": counts[often].astype(np.int64)})
+
+    return docs.select("text").mapInArrow(find, "group int, names binary").groupBy("group").applyInArrow(count, "name long, texts long")
+
+
+def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The names of the most common shingles of all texts, sorted, and their counts."""
+    counted = shingle_counts(docs).withColumn("level", F.floor(8 * F.log2("texts"))).checkpoint()
+    least, room = None, COMMON_SHINGLES
+    for level, many in sorted(counted.groupBy("level").count().collect(), reverse=True):  # a few hundred levels at most
+        if (room := room - many) < 0:
+            break
+        least = level
+    rows = counted.where(F.col("level") >= F.lit(least)).select("name", "texts").toPandas().sort_values("name")
+    return rows["name"].to_numpy(np.uint64), rows["texts"].to_numpy(np.int64)
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:

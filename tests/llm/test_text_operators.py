@@ -120,6 +120,15 @@ def test_copies_of_a_text_without_id_are_still_linked(spark):
     assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(rows).collect()} == {None: None, 2: 2, 3: 2}
 
 
+def test_common_shingles_are_counted_over_all_texts(spark):
+    """A passage that few of very many texts share counts as common and brings none of them together."""
+    passage = "one passage that some texts share"  # two shingles of five words
+    texts = [(i, " ".join(f"{c}{i}" for c in "abcdefgh") + (" " + passage if i % 10_000 == 0 else "")) for i in range(40_000)]
+    docs = frame(spark, texts).select("doc_id", "text")
+    assert jaccard_join.common_shingles(docs)[1].tolist() == [4, 4]
+    assert jaccard_join.regions(jaccard_join.shingle_sets(docs)).isEmpty()
+
+
 def test_benchmark_passages(spark):
     item, short = words(14), "Só curto"
     texts = [(1, "Before. " + item.upper().replace("É", "é").replace(" ", " -- ") + "! After"), (2, words(30)), (3, None), (4, "é só CURTO"), (5, " ".join(item.split(" ")[:9]))]
