@@ -39,8 +39,8 @@ GROUP_BITS, NAME_BITS, UNNAMED = np.uint64(12), np.uint64(32), np.uint64(20)
 GATHERED = 2_000_000
 #: Documents in a region that is joined directly, and in a block of a larger one.
 SMALL_REGION, BLOCK = 256, 4000
-#: Up to so many comparisons are sent to the texts; beyond, texts are shuffled to them.
-BROADCAST_ROWS = 500_000
+#: Up to so many comparisons, and bare document ids, are sent to the texts; beyond, texts are shuffled to them.
+BROADCAST_ROWS, BROADCAST_IDS = 500_000, 5_000_000
 
 ASCII_LOWER = bytes(range(256)).lower()
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53))
@@ -224,8 +224,10 @@ def compare(docs: DataFrame, sets: DataFrame, met: DataFrame) -> DataFrame:
     """The links ``a``, ``b`` found in all meetings, from the texts of one document for each set."""
     holder = sets.where("doc_id is not null and set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     wanted = met.join(holder, "set").checkpoint()
-    if wanted.count() <= BROADCAST_ROWS:
+    if (many := wanted.count()) <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
+    elif many <= BROADCAST_IDS:  # only texts that have to be compared are shuffled
+        docs = docs.join(F.broadcast(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
     rows = (docs.join(wanted, "doc_id").select("meeting", "side", "set", "text")
             .repartition("meeting").sortWithinPartitions("meeting", "side"))
 
@@ -268,9 +270,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     spark = docs.sparkSession
     found = shingle_sets(docs)
-    found.write.parquet(path := fresh_shared_path(spark, "shingle-sets"))
-    sets = spark.read.schema(found.schema).parquet(path)
-    links = compare(docs, sets, meetings(regions(sets).checkpoint()))
+    kept = found.drop("pivots")  # they are many, and made again where they are dealt to their regions
+    kept.write.parquet(path := fresh_shared_path(spark, "shingle-sets"))
+    sets = spark.read.schema(kept.schema).parquet(path)
+    links = compare(docs, sets, meetings(regions(found).checkpoint()))
     least = sets.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("least"))
     grouped = least.join(connected(links).withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     label = grouped.join(grouped.groupBy("root").agg(F.min("least").alias("component")), "root").select("set", "component")
