@@ -287,7 +287,12 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Columns stay as they are.  Rows that repeat an id with the same text stay once; rows without
     an id belong to no group and stay, repeated ones once.
     """
-    groups = near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
-    return rows.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    ids = (near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
+           .agg(F.count("*").alias("rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("first")))
+    # Nearly all texts stay and have an id of their own; only the ids of the others are sent to the texts.
+    others = ids.where("not first or rows > 1").select("doc_id", F.col("first").alias("_first")).checkpoint()
+    if others.count() <= BROADCAST_IDS:
+        others = F.broadcast(others)
+    rows = docs.join(others, "doc_id", "left")
+    repeated = rows.where("_first or doc_id is null").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
+    return rows.where("_first is null and doc_id is not null").select(*docs.columns).unionByName(repeated.select(*docs.columns))

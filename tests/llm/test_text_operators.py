@@ -129,6 +129,16 @@ def test_common_shingles_are_counted_over_all_texts(spark):
     assert jaccard_join.regions(jaccard_join.shingle_sets(docs)).isEmpty()
 
 
+def test_near_copies_are_dropped_however_texts_are_sent(spark, monkeypatch):
+    base = [words(60) for _ in range(5)]
+    rows = [(i, t) for i, t in enumerate(base)] + [(10 + i, t + " more") for i, t in enumerate(base)] + [(0, base[0]), (1, words(9)), (None, base[2]), (None, base[2])]
+    for limits in ((500_000, 5_000_000), (0, 5_000_000), (0, 0)):
+        monkeypatch.setattr(jaccard_join, "BROADCAST_ROWS", limits[0])
+        monkeypatch.setattr(jaccard_join, "BROADCAST_IDS", limits[1])
+        kept = [(r.doc_id, r.text) for r in jaccard_join.one_of_each(frame(spark, rows)).collect()]
+        assert sorted(kept, key=str) == sorted({*rows[:5], rows[-3], rows[-1]}, key=str)
+
+
 def test_benchmark_passages(spark):
     item, short = words(14), "Só curto"
     texts = [(1, "Before. " + item.upper().replace("É", "é").replace(" ", " -- ") + "! After"), (2, words(30)), (3, None), (4, "é só CURTO"), (5, " ".join(item.split(" ")[:9]))]
