@@ -120,8 +120,10 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         if (room := room - many) < 0:
             break
         least = level
-    rows = counted.where(F.col("level") >= F.lit(least)).select("name", "texts").toPandas().sort_values("name")
-    return rows["name"].to_numpy(np.uint64), rows["texts"].to_numpy(np.int64)
+    rows = counted.where(F.col("level") >= F.lit(least)).select("name", "texts").toArrow()  # 16 bytes each; as Python rows they would take hundreds
+    names, counts = (column.to_numpy() for column in rows.columns)
+    order = np.argsort(names)
+    return names[order].astype(np.uint64), counts[order]
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:

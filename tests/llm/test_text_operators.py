@@ -3,6 +3,7 @@
 import io
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -129,6 +130,19 @@ def test_common_shingles_are_counted_over_all_texts(spark):
     assert jaccard_join.regions(jaccard_join.shingle_sets(docs)).isEmpty()
 
 
+def test_common_shingles_take_few_bytes_where_they_are_gathered(spark):
+    passage = " ".join(f"w{i}" for i in range(60_000))
+    docs = frame(spark, [(i, f"t{i} {passage}") for i in range(3)]).select("doc_id", "text")
+    tracemalloc.start()
+    try:
+        names, _ = jaccard_join.common_shingles(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(names) == 59_996
+    assert peak < 100 * len(names)
+
+
 def test_near_copies_are_dropped_however_texts_are_sent(spark, monkeypatch):
     base = [words(60) for _ in range(5)]
     rows = [(i, t) for i, t in enumerate(base)] + [(10 + i, t + " more") for i, t in enumerate(base)] + [(0, base[0]), (1, words(9)), (None, base[2]), (None, base[2])]
