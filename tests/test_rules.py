@@ -1,6 +1,7 @@
 """Edge cases of the cleaning and reporting rules on hand-built frames."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -51,6 +52,18 @@ def _lines(spark, rows):
     return spark.createDataFrame(rows, schema).withColumn("Discount", F.lit(None).cast("decimal(5,2)"))
 
 
+def test_full_dates_are_read_like_all_others(spark):
+    full = ["2020-02-29", "2021-02-29", "2020-13-01", "1582-10-10", "1000-01-01", "2020-02-29 23:59:59", "2020-04-31 00:00:00"]
+    loose = [re.sub("^", " ", text) for text in full]  # a blank in front leads past the short way
+    assert _one_col(spark, full, parse_date_text) == _one_col(spark, loose, parse_date_text)
+    assert _one_col(spark, ["2020-02-29 24:00:00", "2020-02-29\n"], parse_date_text) == [None, dt.date(2020, 2, 29)]
+
+
+def test_values_in_title_case_lose_only_blanks(spark):
+    values = ["Office Supplies", "Office Supplies\n", "A B", "Office  Supplies", "East "]
+    assert _one_col(spark, values, title_case_text) == [v.strip().title() for v in values]
+
+
 def test_median_and_mode_per_workbook(spark):
     rows = [("a", 2020, f"o{i}", r, Decimal(c) if c else None, Decimal("1")) for i, (r, c) in enumerate([
         ("West", "5"), ("East", "8"), ("West", "10"), ("East", "12"), (None, "15"), (None, "400"), (None, None)])]
