@@ -29,6 +29,14 @@ def _manifest(spark, rows):
         [(i, f, n, dt.datetime(2020, 1, 1) + dt.timedelta(days=d), h, 1) for i, f, n, d, h in rows], MANIFEST)
 
 
+def test_headers_are_normalised_once_per_workbook(spark):
+    accepted = D.accepted_workbooks(_manifest(spark, [(1, "b1", "sales_2020.xlsx", 1, FULL), (2, "b2", "sales_2020.xlsx", 1, FULL[1:])]))
+    assert [r.names for r in accepted.collect()] == [FULL]
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    # The search for a required column looks at finished names; it doesn't make them for each column again.
+    assert "array_contains(" in plan and "array_contains(transform(" not in plan
+
+
 def test_selection_and_quarantine(spark):
     bad_header = ["OrderID"] + FULL[1:]
     m = _manifest(spark, [
