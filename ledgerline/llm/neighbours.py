@@ -125,6 +125,15 @@ def query_cells(curves: list[Curves | None], groups: np.ndarray, queries: np.nda
     return list(np.hstack(found).astype(np.int32))
 
 
+def first_distinct(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` distinct pairs of id and score with the largest scores, equal scores by id."""
+    order = np.lexsort((ids, -scores))
+    ids, scores = ids[order], scores[order]
+    new = np.ones(len(ids), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (scores[1:] != scores[:-1])
+    return ids[new][:k], scores[new][:k]
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` as doubles, of vectors that are neither null, zero nor hold null or non-finite numbers."""
     number = F.transform(F.col("embedding"), lambda x: x.cast("double"))
@@ -190,19 +199,29 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     def best(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
         if q.empty or v.empty:
             return pd.DataFrame(columns=["query_id", "ids", "scores"], dtype=object)
-        ask, have = np.stack(q["embedding"]), np.stack(v["embedding"])
+        ask, have, each = np.stack(q["embedding"]), np.stack(v["embedding"]), v["ids"].map(len).to_numpy()
+        held = np.arange(each.max()) < each[:, None]
+        ids = np.zeros(held.shape, np.int64)
+        ids[held] = np.concatenate(v["ids"].to_list())
         n, out = min(k + 1, len(have)), []
         for start in range(0, len(ask), 512):
-            product = ask[start : start + 512] @ have.T
-            for own, own_id, at in zip(ask[start : start + 512], q["vec_id"][start : start + 512], np.argpartition(-product, n - 1, axis=1)[:, :n], strict=True):
-                scores = (have[at] * own).sum(1)  # summed alike for every pair, wherever the two meet
-                pairs = sorted((-s, i) for s, p in zip(scores, at, strict=True) for i in v["ids"].iat[p] if i != own_id)[:k]
-                out.append((own_id, [i for _, i in pairs], [-s for s, _ in pairs]))
+            own, own_id = ask[start : start + 512], q["vec_id"].to_numpy()[start : start + 512]
+            at = np.argpartition(-(own @ have.T), n - 1, axis=1)[:, :n]
+            scores = np.repeat((have[at] * own[:, None]).sum(2), ids.shape[1], axis=1)  # summed alike for every pair, wherever the two meet
+            found = ids[at].reshape(len(own), -1)
+            free = held[at].reshape(len(own), -1) & (found != own_id[:, None])
+            order = np.lexsort((found, -scores, ~free))[:, :k]
+            found, scores = np.take_along_axis(found, order, 1), np.take_along_axis(scores, order, 1)
+            out += [(i, f[:m], s[:m]) for i, f, s, m in zip(own_id, found, scores, free.sum(1), strict=True)]
         return pd.DataFrame(out, columns=["query_id", "ids", "scores"])
 
+    @F.pandas_udf("ids array<long>, scores array<double>")
+    def merged(ids: pd.Series, scores: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([first_distinct(i, s, k) for i, s in zip(ids, scores, strict=True)], columns=["ids", "scores"])
+
     met = asking.groupBy(*cell).cogroup(sides.groupBy(*cell)).applyInPandas(best, schema)
     # By query, a list for each block it read, of at most k each.
-    pairs = F.flatten(F.collect_list(F.arrays_zip((F.transform("scores", lambda s: -s)).alias("away"), F.col("ids").alias("vec_id"))))
-    merged = met.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(pairs)), 1, k).alias("best"))
-    return (merged.select("query_id", F.posexplode("best").alias("at", "one"))
-            .select("query_id", (F.col("at") + 1).alias("rank"), F.col("one.vec_id").alias("vec_id"), (-F.col("one.away")).alias("score")))
+    lists = met.groupBy("query_id").agg(F.flatten(F.collect_list("ids")).alias("ids"), F.flatten(F.collect_list("scores")).alias("scores"))
+    return (lists.select("query_id", merged("ids", "scores").alias("best"))
+            .select("query_id", F.posexplode(F.arrays_zip("best.ids", "best.scores")).alias("at", "one"))
+            .select("query_id", (F.col("at") + 1).alias("rank"), F.col("one.ids").alias("vec_id"), F.col("one.scores").alias("score")))

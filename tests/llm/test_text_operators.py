@@ -3,6 +3,7 @@
 import io
 import os
 import re
+import time
 import tracemalloc
 import zlib
 
@@ -274,6 +275,14 @@ def test_one_long_vector_hides_no_others(spark, monkeypatch, curves_from):
     assert len(hits) == 100 and np.mean(hits) >= (20 if curves_from > 4000 else 18)
 
 
+def test_pairs_found_in_many_blocks_count_once_and_fast():
+    ids, scores = np.tile(np.arange(30_000), 3), np.tile(np.arange(30_000) // 2 / 7, 3)
+    start = time.process_time()
+    got = neighbours.first_distinct(ids, scores, 4)
+    assert [x.tolist() for x in got] == [[29_998, 29_999, 29_996, 29_997], [14_999 / 7] * 2 + [14_998 / 7] * 2]
+    assert time.process_time() - start < 2  # comparing all pairs with each other takes minutes
+
+
 def test_few_vectors_are_all_returned(spark):
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(RNG.normal(size=(21, 8)))], "vec_id long, embedding array<double>")
     assert {r["count"] for r in neighbours.nearest(df, df).groupBy("query_id").count().collect()} == {20}
