@@ -10,28 +10,32 @@ a histogram of them, whose size does not depend on the corpus, holds all that th
 4. small pieces, and those for the smallest place of each configuration, go by best fit into the
    remaining room.
 
-The plan says, for runs of pieces of one length, where they go.  Spark numbers the pieces
-within each length and looks their places up, so documents never pass through the driver.
+The plan says, for runs of pieces of one length, where they go.  Pieces are numbered within
+their length by the task that makes them, so each one's place follows from small counts, and
+the token ids are neither sorted nor shuffled.  Documents never pass through the driver.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tokens import encoder
 from ledgerline.session import fresh_shared_path
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, task int, nth long"
 PLAN_SCHEMA = "plan_length long, first long, n long, first_sequence long, offset long"
 #: Ways of grouping that are tried: the number of groups, and the part of a sequence above which a length is large.
 GROUPINGS = (64, 4), (128, 3)
-#: Pieces of one length are numbered in buckets of about this many.
-BUCKET_ROWS = 250_000
+#: Texts that a worker holds as tokens at a time.
+TEXTS_AT_ONCE = 1_000
+#: Counts by task and length (some 30 bytes each) are broadcast up to this many.
+MAX_BROADCAST_COUNTS = 2_000_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, sequence_length: int = 1024) -> DataFrame:
@@ -40,7 +44,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, sequence_leng
     A document is its tokens and ``end_id``; a null text counts as empty.  Only a document of
     more than ``sequence_length`` ids is cut, into full pieces behind a first one that may be
     shorter.  ``tokenizer`` is the tokenizer's JSON text.  Repeated rows are packed each for
-    itself; columns other than ``doc_id`` and ``text`` are not used.
+    itself; columns other than ``doc_id`` and ``text`` are not used.  ``nth`` numbers, from 0,
+    the pieces of one length that the same ``task`` made.
     """
     end = np.array([end_id], "<u4").tobytes()
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -48,19 +53,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, sequence_leng
 
     def cut(batches):
         encode = encoder(sent.value).encode
-        for batch in batches:
+        task, made = TaskContext.get().partitionId(), Counter()
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 ids = encode(text) + end
                 at, stop, piece = 0, len(ids) % width or width, 0
                 while at < len(ids):
                     part = ids[at:stop]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, part, task, made[len(part)]))
+                    made[len(part)] += 1
                     at, stop, piece = stop, stop + width, piece + 1
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                names=["doc_id", "piece", "start", "length", "ids"])
+            types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                                             names=["doc_id", "piece", "start", "length", "ids", "task", "nth"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECE_SCHEMA)
 
@@ -188,25 +194,21 @@ def grouped_plan(histogram: dict[int, int], capacity: int, n_groups: int, small_
 def pack(pieces: DataFrame, sequence_length: int = 1024) -> DataFrame:
     """Give each row of ``pieces`` its ``sequence_id`` and its ``offset`` there.
 
-    ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``sequence_length``); its other
-    columns are kept.  Sequences have no gaps from offset 0 on and no piece is cut again.  The
-    pieces are written to the shared folder once, as they are read twice.  An empty table
-    gives an empty result.
+    ``pieces`` has ``length`` (1 to ``sequence_length``), ``task`` and ``nth`` as ``token_pieces``
+    gives them; its other columns are kept.  Sequences have no gaps from offset 0 on and no piece
+    is cut again.  The pieces are written to the shared folder once, as they are read twice.  An
+    empty table gives an empty result.
     """
     spark = pieces.sparkSession
     pieces.write.parquet(path := fresh_shared_path(spark, "pieces"))
     pieces = spark.read.schema(pieces.schema).parquet(path)
-    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # one row per length
-    plan = spark.createDataFrame(packing_plan(histogram, sequence_length), PLAN_SCHEMA)
-    buckets = max(16, sum(histogram.values()) // BUCKET_ROWS)
-    numbered = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
-    before = (numbered.groupBy("length", "bucket").count()
-              .withColumn("before", F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count"))
-              .drop("count"))
-    order = [F.col(c) for c in pieces.columns]  # rows that tie in all columns are interchangeable
-    numbered = (numbered.withColumn("nth", F.row_number().over(Window.partitionBy("length", "bucket").orderBy(*order)))
-                .join(before, ["length", "bucket"])
-                .withColumn("nth", F.col("before") + F.col("nth") - 1))
+    counts = pieces.groupBy("length", "task").count()
+    lengths = counts.groupBy("length").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("tasks")).collect()  # one row per length
+    plan = spark.createDataFrame(packing_plan({r.length: r.n for r in lengths}, sequence_length), PLAN_SCHEMA)
+    before = counts.select("length", "task", (F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")).alias("before"))
+    if sum(r.tasks for r in lengths) <= MAX_BROADCAST_COUNTS:
+        before = F.broadcast(before)
+    numbered = pieces.join(before, ["length", "task"]).withColumn("nth", F.col("before") + F.col("nth"))
     found = (F.col("length") == F.col("plan_length")) & F.col("nth").between(F.col("first"), F.col("first") + F.col("n") - 1)
     return (numbered.join(F.broadcast(plan), found)  # the plan grows with the sequence length, not with the pieces
-            .select(*pieces.columns, (F.col("first_sequence") + F.col("nth") - F.col("first")).alias("sequence_id"), "offset"))
+            .select(*[c for c in pieces.columns if c not in ("task", "nth")], (F.col("first_sequence") + F.col("nth") - F.col("first")).alias("sequence_id"), "offset"))

@@ -64,6 +64,16 @@ def test_packing_covers_every_token_without_gaps(spark, odd_texts, tokenizer):
     assert packing.pack(packing.token_pieces(frame(spark, []), tokenizer)).count() == 0
 
 
+def test_packing_moves_no_token_ids(spark, odd_texts, tokenizer):
+    """Pieces stay where they were read: only counts by length are sorted or sent between tasks."""
+    packed = packing.pack(packing.token_pieces(frame(spark, odd_texts).repartition(3), tokenizer))
+    plan = packed._jdf.queryExecution().optimizedPlan().toString(), packed._jdf.queryExecution().executedPlan().toString()
+    assert "ids#" in plan[0] and "SortMergeJoin" not in plan[1]
+    assert not [line for line in plan[1].splitlines() if "ids#" in line and ("Sort [" in line or "Window [" in line)]
+    places = [(r.sequence_id, r.offset) for r in packed.collect()]
+    assert len(set(places)) == len(places)
+
+
 @pytest.mark.parametrize("lengths", [RNG.integers(1, 1025, 4000), RNG.integers(300, 600, 4000), np.full(50, 400)])
 def test_packing_needs_few_sequences(lengths):
     histogram = {int(n): int(c) for n, c in zip(*np.unique(lengths, return_counts=True), strict=True)}
